@@ -270,3 +270,108 @@ def site_record_spans_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap_site_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_overlap(source_products(RawTables.from_dir(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests,
+# composed from the per-source reference texts.
+
+def _source_products_sql() -> str:
+    from hydrotemp.plans.gauge import GAUGE_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.logger import LOGGER_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.portal import PORTAL_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.regional import REGIONAL_DAILY_TEMPERATURES_SQL
+    return f"""
+gauge AS (
+  SELECT concat('FEDG-', site_no) AS site_id, location_info AS sub_location, Date AS date, CAST(NULL AS VARCHAR) AS time,
+         Mean_temperature AS mean_temp_degC, Min_temperature AS min_temp_degC, Max_temperature AS max_temp_degC,
+         CAST(n_obs AS DOUBLE) AS n_obs,
+         NULLIF(concat_ws('; ', CASE WHEN contains(cd, 'P') THEN 'P' END,
+                NULLIF(regexp_extract(cd, '({"|".join(["Dry", "Eqp", "Ice", "Mnt", "Pmp", "Bkw", "Fld", "Tst", "Zfl"])})', 1), '')),
+                '') AS flag,
+         source
+  FROM ({GAUGE_DAILY_TEMPERATURES_SQL})),
+portal AS (
+  SELECT site_id, CAST(NULL AS VARCHAR) AS sub_location, date, time, mean_temp_degC, min_temp_degC, max_temp_degC,
+         CAST(n_obs AS DOUBLE) AS n_obs, CAST(NULL AS VARCHAR) AS flag, 'wqp' AS source
+  FROM ({PORTAL_DAILY_TEMPERATURES_SQL})),
+logger AS (
+  SELECT site_id, CAST(NULL AS VARCHAR) AS sub_location, date, CAST(NULL AS VARCHAR) AS time, mean_temp_degC,
+         min_temp_degC, max_temp_degC, n_obs, flag, 'ecosheds' AS source
+  FROM ({LOGGER_DAILY_TEMPERATURES_SQL})),
+regional AS (
+  SELECT concat(COALESCE(region, 'NA'), '_', COALESCE(CAST(OBSPRED_ID AS VARCHAR), 'NA')) AS site_id,
+         CAST(NULL AS VARCHAR) AS sub_location, SampleDate AS date, CAST(NULL AS VARCHAR) AS time,
+         DailyMean AS mean_temp_degC, DailyMin AS min_temp_degC, DailyMax AS max_temp_degC, CAST(Nobs AS DOUBLE) AS n_obs,
+         CAST(NULL AS VARCHAR) AS flag, 'norwest' AS source
+  FROM ({REGIONAL_DAILY_TEMPERATURES_SQL}))"""
+
+
+def _combined_sql() -> str:
+    return f"""
+WITH {_source_products_sql()},
+gauge_days AS (SELECT DISTINCT site_id, date FROM gauge),
+u AS (
+  SELECT * FROM gauge
+  UNION ALL SELECT * FROM portal p WHERE NOT EXISTS (
+    SELECT 1 FROM gauge_days g WHERE g.site_id = p.site_id AND g.date IS NOT DISTINCT FROM p.date)
+  UNION ALL SELECT * FROM logger l WHERE NOT EXISTS (
+    SELECT 1 FROM gauge_days g WHERE g.site_id = l.site_id AND g.date IS NOT DISTINCT FROM l.date)
+  UNION ALL SELECT * FROM regional),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY site_id, date, time, mean_temp_degC, min_temp_degC, max_temp_degC
+    ORDER BY list_position(['nwis_dv', 'nwis_uv', 'wqp', 'ecosheds', 'norwest'], source), source,
+             sub_location NULLS FIRST, n_obs NULLS FIRST, flag NULLS FIRST) AS rn
+  FROM u WHERE date > DATE '1890-01-01' AND date < DATE '2022-04-02')
+SELECT site_id, sub_location, date, time, mean_temp_degC, min_temp_degC, max_temp_degC, n_obs, flag, source
+FROM ranked WHERE rn = 1
+"""
+
+
+COMBINED_DAILY_TEMPERATURES_SQL = _combined_sql()
+
+DAILY_OBS_BY_YEAR_SOURCE_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, source, COUNT(*) AS n_obs, COUNT(DISTINCT site_id) AS n_sites,
+       COUNT(flag) AS n_flagged
+FROM ({COMBINED_DAILY_TEMPERATURES_SQL}) GROUP BY 1, 2
+"""
+
+SITE_RECORD_SPANS_SQL = f"""
+SELECT site_id, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(DISTINCT date) AS n_days, COUNT(*) AS n_rows,
+       array_to_string(list_sort(list_distinct(list(source))), ',') AS sources
+FROM ({COMBINED_DAILY_TEMPERATURES_SQL}) GROUP BY site_id
+"""
+
+SOURCE_OVERLAP_SITE_DAYS_SQL = f"""
+WITH {_source_products_sql()},
+sd AS (SELECT DISTINCT site_id, date, source FROM (
+  SELECT * FROM gauge UNION ALL SELECT * FROM portal UNION ALL SELECT * FROM logger UNION ALL SELECT * FROM regional))
+SELECT a.source AS source_a, b.source AS source_b, COUNT(*) AS n_site_days
+FROM sd a JOIN sd b ON a.site_id = b.site_id AND a.date IS NOT DISTINCT FROM b.date AND a.source < b.source
+GROUP BY 1, 2
+"""
+
+
+def _product_summary_sql() -> str:
+    from hydrotemp.plans.gauge import GAUGE_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.logger import LOGGER_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.portal import PORTAL_DAILY_TEMPERATURES_SQL
+    from hydrotemp.plans.regional import REGIONAL_DAILY_TEMPERATURES_SQL
+    parts = {
+        "gauge_daily": f"SELECT concat('FEDG-', site_no) AS site_id FROM ({GAUGE_DAILY_TEMPERATURES_SQL})",
+        "portal_daily": f"SELECT site_id FROM ({PORTAL_DAILY_TEMPERATURES_SQL})",
+        "logger_daily": f"SELECT site_id FROM ({LOGGER_DAILY_TEMPERATURES_SQL})",
+        "regional_daily": "SELECT concat(COALESCE(region, 'NA'), '_', COALESCE(CAST(OBSPRED_ID AS VARCHAR), 'NA')) "
+                          f"AS site_id FROM ({REGIONAL_DAILY_TEMPERATURES_SQL})",
+        "combined": f"SELECT site_id FROM ({COMBINED_DAILY_TEMPERATURES_SQL})",
+    }
+    body = " UNION ALL ".join(f"SELECT '{k}' AS product, site_id FROM ({v})" for k, v in parts.items())
+    return f"""
+SELECT product, COUNT(*) AS n_obs,
+       COUNT(DISTINCT site_id) + MAX(CASE WHEN site_id IS NULL THEN 1 ELSE 0 END) AS n_sites
+FROM ({body}) GROUP BY product
+"""
+
+
+DAILY_PRODUCT_SUMMARY_SQL = _product_summary_sql()

@@ -111,3 +111,52 @@ def gauge_daily_temperatures_table(spark: SparkSession, data_dir: str) -> DataFr
 
 def daily_range_quantiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_range_quantiles(gauge_daily_temperatures_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.  SQL
+# cannot discover columns by name, so these texts spell out the sensor
+# columns of the landed gauge tables.
+
+MELT_GAUGE_DAILY_SQL = """
+WITH w AS (SELECT DISTINCT * FROM gauge_daily_wide)
+SELECT * FROM (
+  SELECT site_no, Date, CAST(NULL AS VARCHAR) AS location_info, Wtemp AS Mean_temperature, Wtemp_Max AS Max_temperature,
+         Wtemp_Min AS Min_temperature, Wtemp_cd AS cd FROM w
+  UNION ALL
+  SELECT site_no, Date, 'UPPER', UPPER_Wtemp, UPPER_Wtemp_Max, CAST(NULL AS DOUBLE), UPPER_Wtemp_cd FROM w
+  UNION ALL
+  SELECT site_no, Date, 'BOTTOM', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), BOTTOM_Wtemp_Min, BOTTOM_Wtemp_Min_cd FROM w)
+WHERE COALESCE(Mean_temperature, Max_temperature, Min_temperature) IS NOT NULL
+"""
+
+INSTANT_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM gauge_instant),
+l AS (
+  SELECT site_no, dateTime, CAST(NULL AS VARCHAR) AS location_info, Wtemp_Inst AS t, Wtemp_Inst_cd AS cd FROM r
+  UNION ALL SELECT site_no, dateTime, 'Pier', Pier_Wtemp_Inst, Pier_Wtemp_Inst_cd FROM r),
+d AS (SELECT *, CAST(timezone('UTC', dateTime) AS DATE) AS Date FROM l),
+stats AS (
+  SELECT site_no, Date, location_info, AVG(t) AS Mean_temperature, MIN(t) AS Min_temperature,
+         MAX(t) AS Max_temperature, COUNT(*) AS n_obs
+  FROM d GROUP BY site_no, Date, location_info HAVING COUNT(t) > 0),
+codes AS (
+  SELECT site_no, Date, location_info, string_agg(cd, '; ' ORDER BY first_seen) AS cd FROM (
+    SELECT site_no, Date, location_info, cd, MIN(dateTime) AS first_seen FROM d WHERE cd IS NOT NULL
+    GROUP BY site_no, Date, location_info, cd)
+  GROUP BY site_no, Date, location_info)
+SELECT s.*, c.cd FROM stats s LEFT JOIN codes c
+  ON s.site_no = c.site_no AND s.Date = c.Date AND s.location_info IS NOT DISTINCT FROM c.location_info
+"""
+
+GAUGE_DAILY_TEMPERATURES_SQL = f"""
+SELECT * FROM (
+  SELECT 'nwis_dv' AS source, site_no, Date, location_info, Mean_temperature, Min_temperature, Max_temperature,
+         CAST(NULL AS BIGINT) AS n_obs, cd FROM ({MELT_GAUGE_DAILY_SQL})
+  UNION ALL
+  SELECT 'nwis_uv', site_no, Date, location_info, Mean_temperature, Min_temperature, Max_temperature, n_obs, cd
+  FROM ({INSTANT_DAILY_SQL}))
+WHERE (Mean_temperature IS NULL OR (Mean_temperature > -0.5 AND Mean_temperature < 35))
+  AND (Min_temperature IS NULL OR (Min_temperature > -0.5 AND Min_temperature < 35))
+  AND (Max_temperature IS NULL OR (Max_temperature > -0.5 AND Max_temperature < 35))
+"""

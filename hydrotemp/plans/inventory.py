@@ -239,3 +239,72 @@ def uv_count_estimate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_pull_batches_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge_batches(read_table(spark, data_dir, "gauge_inventory"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.
+
+GAUGE_INVENTORY_SUMMARY_SQL = """
+SELECT service, COUNT(DISTINCT site_no) AS n_sites, COUNT(*) AS n_rows, CAST(SUM(count_nu) AS BIGINT) AS n_records,
+       MIN(begin_date) AS earliest, MAX(end_date) AS latest
+FROM gauge_inventory GROUP BY service
+"""
+
+COMPARE_GAUGE_SERVICES_SQL = """
+WITH dv AS (
+  SELECT site_no, MIN(begin_date) AS dv_begin, MAX(end_date) AS dv_end
+  FROM (SELECT DISTINCT site_no, begin_date, end_date FROM gauge_inventory WHERE service = 'dv') GROUP BY site_no),
+uv AS (
+  SELECT site_no, MIN(begin_date) AS uv_begin, MAX(end_date) AS uv_end
+  FROM (SELECT DISTINCT site_no, begin_date, end_date FROM gauge_inventory WHERE service = 'uv') GROUP BY site_no)
+SELECT COALESCE(dv.site_no, uv.site_no) AS site_no, (dv.site_no IS NOT NULL AND uv.site_no IS NOT NULL) AS in_both,
+       dv_begin, uv_begin, dv_end, uv_end,
+       CAST(date_diff('day', uv_begin, dv_begin) AS INTEGER) AS begin_diff_days,
+       CAST(date_diff('day', uv_end, dv_end) AS INTEGER) AS end_diff_days
+FROM dv FULL OUTER JOIN uv ON dv.site_no = uv.site_no
+"""
+
+GAUGE_UV_INVENTORY_REDUCED_SQL = """
+SELECT site_no, agency_cd, site_tp_cd, dec_lat_va, dec_long_va, begin_date, end_date, count_nu
+FROM gauge_inventory
+WHERE service = 'uv' AND site_no NOT IN (SELECT site_no FROM gauge_inventory WHERE service = 'dv')
+"""
+
+LARGEST_INVENTORY_ROW_SQL = """
+SELECT service, site_no, stat_cd, begin_date, end_date, count_nu FROM (
+  SELECT *, row_number() OVER (PARTITION BY service, site_no
+                               ORDER BY count_nu DESC NULLS LAST, begin_date, stat_cd NULLS LAST) AS rn
+  FROM gauge_inventory) WHERE rn = 1
+"""
+
+UV_COUNT_ESTIMATE_SQL = """
+SELECT site_no, begin_date, end_date, CAST(date_diff('day', begin_date, end_date) + 1 AS INTEGER) AS days,
+       CAST((date_diff('day', begin_date, end_date) + 1) * 96 AS BIGINT) AS est_records
+FROM gauge_inventory WHERE service = 'uv'
+"""
+
+PORTAL_INVENTORY_CLEAN_SQL = """
+WITH totals AS (
+  SELECT MonitoringLocationIdentifier, CAST(SUM(resultCount) AS BIGINT) AS total FROM wq_inventory GROUP BY 1),
+attrs AS (
+  SELECT DISTINCT MonitoringLocationIdentifier, OrganizationIdentifier, ResolvedMonitoringLocationTypeName, StateName,
+         CountyName, HUCEightDigitCode, latitude, longitude FROM wq_inventory)
+SELECT a.*, t.total AS resultCount
+FROM attrs a JOIN totals t USING (MonitoringLocationIdentifier)
+WHERE (ResolvedMonitoringLocationTypeName IS NULL OR ResolvedMonitoringLocationTypeName NOT IN (
+         'Aggregate groundwater use', 'Aggregate groundwater use ', 'Well', 'Estuary', 'Ocean', 'Subsurface',
+         'Atmosphere', 'Facility'))
+  AND NOT COALESCE(regexp_matches(OrganizationIdentifier, '[ ./'']'), false)
+"""
+
+PORTAL_INVENTORY_SUMMARY_SQL = f"""
+WITH clean AS ({PORTAL_INVENTORY_CLEAN_SQL})
+SELECT COUNT(DISTINCT MonitoringLocationIdentifier) AS n_sites, CAST(SUM(resultCount) AS BIGINT) AS n_records FROM clean
+"""
+
+STATE_SITE_COUNTS_SQL = """
+SELECT lower(StateName) AS state, COUNT(DISTINCT MonitoringLocationIdentifier) AS n_sites
+FROM wq_inventory
+WHERE regexp_matches(ResolvedMonitoringLocationTypeName, '(?i)stream') AND StateName IS NOT NULL
+GROUP BY 1
+"""

@@ -141,3 +141,37 @@ def logger_daily_temperatures_job(spark: SparkSession, data_dir: str, out_path:
 
 def logger_fahrenheit_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fahrenheit_series(read_table(spark, data_dir, "logger_values"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.
+
+LOGGER_FAHRENHEIT_SERIES_SQL = """
+SELECT series_id, COUNT(*) AS n_rows, MAX(mean) AS max_mean FROM logger_values GROUP BY series_id HAVING MAX(mean) >= 45
+"""
+
+INGEST_LOGGER_DATABASE_SQL = """
+SELECT v.series_id, v.date, v.min, v.mean, v.max, v.n, v.flagged, v.comment, s.location_id, l.agency_id,
+       l.agency_name, l.location_name
+FROM logger_values v LEFT JOIN logger_series s ON v.series_id = s.series_id
+LEFT JOIN logger_locations l ON s.location_id = l.location_id
+"""
+
+LOGGER_DAILY_TEMPERATURES_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM logger_values),
+f AS (SELECT series_id, MAX(mean) >= 45 AS is_f FROM v GROUP BY series_id),
+c AS (
+  SELECT v.series_id, v.date, v.n, v.flagged, v.comment,
+         CASE WHEN f.is_f THEN (v.mean - 32) * (CAST(5 AS DOUBLE) / 9) ELSE v.mean END AS mean,
+         CASE WHEN f.is_f THEN (v.min - 32) * (CAST(5 AS DOUBLE) / 9) ELSE v.min END AS min,
+         CASE WHEN f.is_f THEN (v.max - 32) * (CAST(5 AS DOUBLE) / 9) ELSE v.max END AS max
+  FROM v JOIN f ON v.series_id = f.series_id),
+k AS (
+  SELECT * FROM c
+  WHERE mean > -0.5 AND mean < 35 AND min > -0.5 AND min < 35 AND max > -0.5 AND max < 35
+    AND NOT COALESCE(regexp_matches(comment, '{bad_comment_pattern()}'), false))
+SELECT concat(COALESCE(l.agency_name, 'NA'), '-', COALESCE(l.location_name, 'NA')) AS site_id, k.date,
+       k.mean AS mean_temp_degC, k.min AS min_temp_degC, k.max AS max_temp_degC, k.n AS n_obs,
+       CASE WHEN k.flagged THEN 'ef' END AS flag, k.comment
+FROM k LEFT JOIN logger_series s ON k.series_id = s.series_id LEFT JOIN logger_locations l ON s.location_id = l.location_id
+"""

@@ -258,3 +258,133 @@ def portal_daily_depths_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflict_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
     results, inventory = _inputs(spark, data_dir)
     return conflict_days(results, inventory)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.
+
+TYPED_RESULTS_SQL = r"""
+SELECT ResultIdentifier AS result_id, MonitoringLocationIdentifier AS site_id, OrganizationIdentifier AS org_id,
+       ActivityStartDate AS start_date, ActivityEndDate AS end_date, ActivityStartTime_Time AS start_time,
+       ActivityMediaName AS media, CharacteristicName AS characteristic,
+       CASE WHEN regexp_matches(vt, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') THEN TRY_CAST(vt AS DOUBLE) END AS value,
+       ResultMeasure_MeasureUnitCode AS unit, ResultValueTypeName AS value_type, StatisticalBaseCode AS stat_code,
+       ResultCommentText AS comment,
+       ActivityDepthHeightMeasure_MeasureValue AS d1, ActivityDepthHeightMeasure_MeasureUnitCode AS u1,
+       ResultDepthHeightMeasure_MeasureValue AS d2, ResultDepthHeightMeasure_MeasureUnitCode AS u2,
+       ActivityTopDepthHeightMeasure_MeasureValue AS d3, ActivityTopDepthHeightMeasure_MeasureUnitCode AS u3,
+       ActivityBottomDepthHeightMeasure_MeasureValue AS d4, ActivityBottomDepthHeightMeasure_MeasureUnitCode AS u4
+FROM (SELECT DISTINCT ON (ResultIdentifier) *, regexp_replace(ResultMeasureValue, '^\s+|\s+$', '', 'g') AS vt
+      FROM wq_results)
+"""
+
+INGEST_PORTAL_RESULTS_SQL = f"""
+SELECT result_id, site_id, org_id, start_date, end_date, start_time, media, characteristic, value, unit, value_type,
+       stat_code, comment FROM ({TYPED_RESULTS_SQL})
+"""
+
+_STREAM_ROWS_SQL = f"""
+SELECT * FROM ({TYPED_RESULTS_SQL})
+WHERE site_id IN (SELECT MonitoringLocationIdentifier FROM wq_inventory
+                  WHERE ResolvedMonitoringLocationTypeName IN ('Stream', 'Spring'))
+  AND (characteristic IS NULL OR characteristic <> 'Water, sample')
+"""
+
+PORTAL_SITE_TYPE_FILTER_SQL = f"""
+SELECT result_id, site_id, start_date, characteristic, value, unit FROM ({_STREAM_ROWS_SQL})
+"""
+
+_DATE_CASE_SQL = f"""
+SELECT *, CASE WHEN NOT (end_date IS NOT NULL AND end_date <> start_date) THEN 'same'
+               WHEN stat_code IS NOT NULL THEN 'stat'
+               WHEN COALESCE(contains(comment, 'Collected'), false) THEN 'collected'
+               ELSE 'other' END AS date_case
+FROM ({_STREAM_ROWS_SQL})
+WHERE (value_type IS NULL OR value_type NOT IN ('Estimated', 'Blank Corrected Calc'))
+  AND (stat_code IS NULL OR stat_code IN ('Mean', 'Minimum', 'Maximum', 'mean', 'Geometric Mean', 'Daily Maximum',
+                                          'Daily Minimum', 'Daily Geometric Mean'))
+"""
+
+_COLLECTED = r"Collected:\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})"
+_COLLECTED_TIME = _COLLECTED + r"\s+(\d{1,2}):(\d{2})\s*([AaPp][Mm])"
+
+_RESOLVED_FULL_SQL = f"""
+WITH k AS ({_DATE_CASE_SQL}),
+o AS (SELECT *, COUNT(*) OVER (PARTITION BY site_id, start_date) AS n FROM k WHERE date_case = 'other'),
+c AS (
+  SELECT *,
+    regexp_matches(comment, '{_COLLECTED}') AS has_date,
+    list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                  upper(substr(regexp_extract(comment, '{_COLLECTED}', 1), 1, 1))
+                  || lower(substr(regexp_extract(comment, '{_COLLECTED}', 1), 2))) AS mon,
+    regexp_extract(comment, '{_COLLECTED}', 2) AS dd, regexp_extract(comment, '{_COLLECTED}', 3) AS yy,
+    regexp_matches(comment, '{_COLLECTED_TIME}') AS has_time,
+    TRY_CAST(regexp_extract(comment, '{_COLLECTED_TIME}', 4) AS INTEGER) AS hh,
+    TRY_CAST(regexp_extract(comment, '{_COLLECTED_TIME}', 5) AS INTEGER) AS mi,
+    upper(regexp_extract(comment, '{_COLLECTED_TIME}', 6)) AS ap
+  FROM k WHERE date_case = 'collected')
+SELECT * EXCLUDE (date_case), start_date AS date, start_time AS time FROM k WHERE date_case = 'same'
+UNION ALL BY NAME
+SELECT * EXCLUDE (date_case, n), start_date AS date, start_time AS time FROM o WHERE n = 1
+UNION ALL BY NAME
+SELECT * EXCLUDE (date_case, has_date, mon, dd, yy, has_time, hh, mi, ap),
+  CASE WHEN has_date AND mon > 0 THEN CAST(try_strptime(yy || '-' || lpad(CAST(mon AS VARCHAR), 2, '0') || '-'
+       || lpad(dd, 2, '0'), '%Y-%m-%d') AS DATE) END AS date,
+  CASE WHEN has_time AND hh BETWEEN 1 AND 12 AND mi <= 59
+       THEN printf('%02d:%02d:00', hh % 12 + CASE WHEN ap = 'PM' THEN 12 ELSE 0 END, mi) END AS time
+FROM c
+"""
+
+PORTAL_RESOLVED_RESULTS_SQL = f"""
+SELECT result_id, site_id, date, time, media, value, unit, stat_code, value_type, comment FROM ({_RESOLVED_FULL_SQL})
+"""
+
+CONFLICT_DAYS_SQL = f"""
+SELECT site_id, start_date, COUNT(*) AS n, contains(site_id, 'WIDNR') AS is_widnr
+FROM ({_DATE_CASE_SQL}) WHERE date_case = 'other' GROUP BY site_id, start_date HAVING COUNT(*) > 1
+"""
+
+_TEMPERATURE_ROWS_SQL = f"""
+SELECT *, CASE WHEN regexp_matches(unit, '(?i)deg F') THEN (value - 32) * (CAST(5 AS DOUBLE) / 9) ELSE value END AS v
+FROM ({_RESOLVED_FULL_SQL})
+WHERE unit IS NOT NULL AND media = 'Water' AND regexp_matches(unit, '(?i)deg C|deg F')
+"""
+
+PORTAL_DAILY_TEMPERATURES_SQL = f"""
+WITH s AS (SELECT * FROM ({_TEMPERATURE_ROWS_SQL}) WHERE COALESCE(d1, d2, d3, d4) IS NULL),
+a AS (
+  SELECT site_id, date, false AS stat_based, CASE WHEN COUNT(*) = 1 THEN MAX(time) END AS time,
+         CASE WHEN COUNT(v) = COUNT(*) THEN AVG(v) END AS mean_temp_degC,
+         CASE WHEN COUNT(*) > 1 AND COUNT(v) = COUNT(*) THEN MIN(v) END AS min_temp_degC,
+         CASE WHEN COUNT(*) > 1 AND COUNT(v) = COUNT(*) THEN MAX(v) END AS max_temp_degC,
+         COUNT(*) AS n_obs
+  FROM s WHERE stat_code IS NULL GROUP BY site_id, date),
+b AS (
+  SELECT site_id, date, true AS stat_based, CAST(NULL AS VARCHAR) AS time,
+         arg_min(v, result_id) FILTER (WHERE regexp_matches(stat_code, '(?i)mean') AND v IS NOT NULL) AS mean_temp_degC,
+         arg_min(v, result_id) FILTER (WHERE regexp_matches(stat_code, '(?i)min') AND v IS NOT NULL) AS min_temp_degC,
+         arg_min(v, result_id) FILTER (WHERE regexp_matches(stat_code, '(?i)max') AND v IS NOT NULL) AS max_temp_degC,
+         CAST(NULL AS BIGINT) AS n_obs
+  FROM s WHERE stat_code IS NOT NULL GROUP BY site_id, date)
+SELECT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b)
+WHERE (mean_temp_degC IS NULL OR (mean_temp_degC > -0.5 AND mean_temp_degC < 35))
+  AND (min_temp_degC IS NULL OR (min_temp_degC > -0.5 AND min_temp_degC < 35))
+  AND (max_temp_degC IS NULL OR (max_temp_degC > -0.5 AND max_temp_degC < 35))
+"""
+
+PORTAL_DAILY_DEPTHS_SQL = f"""
+WITH s AS (
+  SELECT *, COALESCE(d1, d2, d3, d4) AS depth,
+         CASE WHEN d1 IS NOT NULL THEN u1 WHEN d2 IS NOT NULL THEN u2 WHEN d3 IS NOT NULL THEN u3
+              WHEN d4 IS NOT NULL THEN u4 END AS du
+  FROM ({_TEMPERATURE_ROWS_SQL}) WHERE COALESCE(d1, d2, d3, d4) IS NOT NULL),
+g AS (
+  SELECT site_id, date, depth, arg_min(du, result_id) AS depth_unit,
+         CASE WHEN COUNT(v) = COUNT(*) THEN AVG(v) END AS mean_temp_degC,
+         CASE WHEN COUNT(v) = COUNT(*) THEN MIN(v) END AS min_temp_degC,
+         CASE WHEN COUNT(v) = COUNT(*) THEN MAX(v) END AS max_temp_degC, COUNT(*) AS n_obs
+  FROM s WHERE depth >= 0 GROUP BY site_id, date, depth)
+SELECT * FROM g
+WHERE mean_temp_degC > -0.5 AND mean_temp_degC < 35 AND min_temp_degC > -0.5 AND min_temp_degC < 35
+  AND max_temp_degC > -0.5 AND max_temp_degC < 35
+"""

@@ -94,3 +94,54 @@ def regional_unit_guess_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_guesses(with_metadata(daily, sites)).select(
         "region", "NorWeST_ID", F.col("year").cast("int").alias("year"), "min_temp", "max_temp", "nobs", "unit"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.
+
+INGEST_REGIONAL_ARCHIVES_SQL = """
+SELECT DISTINCT region, OBSPRED_ID, NorWeST_ID, CAST(try_strptime(trim(SampleDate), '%m/%d/%Y') AS DATE) AS SampleDate,
+       DailyMean, DailyMin, DailyMax, DailySD, DailyRange, Nobs, SampleYear
+FROM regional_daily
+"""
+
+_REGIONAL_ROWS_SQL = """
+d AS (
+  SELECT region, OBSPRED_ID, NorWeST_ID, CAST(try_strptime(trim(SampleDate), '%m/%d/%Y') AS DATE) AS SampleDate,
+         DailyMean, DailyMin, DailyMax, Nobs FROM regional_daily),
+m AS (SELECT DISTINCT region, OBSPRED_ID, Source, UOM FROM regional_sites),
+r AS (
+  SELECT d.*, m.Source, m.UOM, year(d.SampleDate) AS yr FROM d JOIN m ON d.region = m.region AND d.OBSPRED_ID = m.OBSPRED_ID
+  WHERE NOT COALESCE(regexp_matches(m.Source, '(?i)nwis'), false) AND COALESCE(DailyMean, DailyMin, DailyMax) IS NOT NULL),
+g AS (
+  SELECT region, NorWeST_ID, yr,
+         CASE WHEN COUNT(DailyMean) = COUNT(*) THEN MIN(DailyMean) END AS lo,
+         CASE WHEN COUNT(DailyMean) = COUNT(*) THEN MAX(DailyMean) END AS hi, COUNT(*) AS nobs
+  FROM r WHERE UOM IS NULL OR UOM = 'Y' GROUP BY region, NorWeST_ID, yr),
+u AS (
+  SELECT *, CASE WHEN hi < 35 AND lo < 32 THEN 'deg C' WHEN lo >= 32 AND hi >= 35 THEN 'deg F'
+                 WHEN hi < 32 OR lo < 30 THEN 'deg C' ELSE 'unknown' END AS unit FROM g)
+"""
+
+REGIONAL_UNIT_GUESS_SQL = f"""
+WITH {_REGIONAL_ROWS_SQL}
+SELECT region, NorWeST_ID, CAST(yr AS INTEGER) AS year, lo AS min_temp, hi AS max_temp, nobs, unit FROM u
+"""
+
+REGIONAL_DAILY_TEMPERATURES_SQL = f"""
+WITH {_REGIONAL_ROWS_SQL},
+j AS (
+  SELECT r.*, CASE WHEN r.UOM IS NULL OR r.UOM = 'Y' THEN u.unit ELSE r.UOM END AS unit_text
+  FROM r LEFT JOIN u ON r.region IS NOT DISTINCT FROM u.region AND r.NorWeST_ID IS NOT DISTINCT FROM u.NorWeST_ID
+                     AND r.yr IS NOT DISTINCT FROM u.yr),
+cv AS (
+  SELECT region, OBSPRED_ID, NorWeST_ID, SampleDate, Nobs, Source,
+         CASE WHEN conv THEN (DailyMean - 32) * (CAST(5 AS DOUBLE) / 9) ELSE DailyMean END AS DailyMean,
+         CASE WHEN conv THEN (DailyMin - 32) * (CAST(5 AS DOUBLE) / 9) ELSE DailyMin END AS DailyMin,
+         CASE WHEN conv THEN (DailyMax - 32) * (CAST(5 AS DOUBLE) / 9) ELSE DailyMax END AS DailyMax
+  FROM (SELECT *, NOT COALESCE(regexp_matches(unit_text, '(?i)c'), false) AS conv FROM j))
+SELECT DISTINCT region, OBSPRED_ID, NorWeST_ID, SampleDate, DailyMean, DailyMin, DailyMax, Nobs, Source FROM cv
+WHERE (DailyMean IS NULL OR (DailyMean > -0.5 AND DailyMean < 35))
+  AND (DailyMin IS NULL OR (DailyMin > -0.5 AND DailyMin < 35))
+  AND (DailyMax IS NULL OR (DailyMax > -0.5 AND DailyMax < 35))
+"""

@@ -147,3 +147,39 @@ def sites_outside_states_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_sites_equal_area_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_sites(site_catalog(RawTables.from_dir(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the tests.
+
+SITE_CATALOG_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT concat('FEDG-', site_no) AS site_id, site_tp_cd AS site_type, dec_lat_va AS latitude, dec_long_va AS longitude,
+         concat('nwis_', service) AS source, agency_cd AS original_source FROM gauge_inventory
+  UNION ALL
+  SELECT MonitoringLocationIdentifier, ResolvedMonitoringLocationTypeName, latitude, longitude, 'wqp',
+         OrganizationIdentifier FROM wq_inventory
+  UNION ALL
+  SELECT concat(COALESCE(agency_name, 'NA'), '-', COALESCE(location_name, 'NA')), 'stream', latitude, longitude,
+         'ecosheds', agency_description FROM logger_locations
+  UNION ALL
+  SELECT concat(COALESCE(region, 'NA'), '_', COALESCE(CAST(OBSPRED_ID AS VARCHAR), 'NA')), 'ST', latitude, longitude,
+         'norwest', Source FROM regional_sites)
+"""
+
+# Spherical Lambert azimuthal equal-area, centre 100W 45N, radius 6370997 m, and its inverse.
+PROJECT_SITES_EQUAL_AREA_SQL = f"""
+WITH s AS (SELECT site_id, source, longitude, latitude FROM ({SITE_CATALOG_SQL})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+k AS (SELECT *, radians(latitude) AS phi, radians(longitude + 100) AS dl,
+             sin(radians(45)) AS s0, cos(radians(45)) AS c0 FROM s),
+p AS (SELECT *, sqrt(2 / (1 + s0 * sin(phi) + c0 * cos(phi) * cos(dl))) AS kp FROM k),
+xy AS (SELECT site_id, source, longitude, latitude, s0, c0,
+              6370997 * kp * cos(phi) * sin(dl) AS x,
+              6370997 * kp * (c0 * sin(phi) - s0 * cos(phi) * cos(dl)) AS y FROM p),
+b AS (SELECT *, sqrt(x * x + y * y) AS rho, 2 * asin(sqrt(x * x + y * y) / (2 * 6370997)) AS c FROM xy)
+SELECT site_id, source, longitude, latitude, x, y,
+       CASE WHEN rho = 0 THEN -100 ELSE -100 + degrees(atan2(x * sin(c), rho * c0 * cos(c) - y * s0 * sin(c))) END AS lon_back,
+       CASE WHEN rho = 0 THEN 45 ELSE degrees(asin(cos(c) * s0 + y * sin(c) * c0 / rho)) END AS lat_back
+FROM b
+"""
