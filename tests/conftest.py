@@ -61,12 +61,29 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_over(folder: str):
     import duckdb
 
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_over(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()

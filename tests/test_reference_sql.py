@@ -45,3 +45,10 @@ CASES = {
 def test_matches_reference_sql(name, spark, sf001, duck_sf001):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duck_sf001.sql(sql))
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    """The same comparison over the small tables full of nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql))
