@@ -17,7 +17,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of an instant, whatever the session time zone."""
     micros = F.unix_micros(col_of(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).try_cast("int"))
 
 
 def parse_us_date(text: Column | str) -> Column:
@@ -50,14 +50,14 @@ def collected_date(comment: Column | str) -> Column:
     day = F.regexp_extract(c, _COLLECTED_DATE, 2)
     year = F.regexp_extract(c, _COLLECTED_DATE, 3)
     ok = c.rlike(_COLLECTED_DATE)
-    return F.when(ok, _build_date(year.cast("int"), _month_number(mon), day.cast("int")))
+    return F.when(ok, _build_date(year.try_cast("int"), _month_number(mon), day.try_cast("int")))
 
 
 def collected_time(comment: Column | str) -> Column:
     """24-hour ``HH:MM:SS`` of the ``H:MM AM|PM`` that follows a collected date."""
     c = col_of(comment)
-    hour = F.regexp_extract(c, _COLLECTED_TIME, 4).cast("int")
-    minute = F.regexp_extract(c, _COLLECTED_TIME, 5).cast("int")
+    hour = F.regexp_extract(c, _COLLECTED_TIME, 4).try_cast("int")
+    minute = F.regexp_extract(c, _COLLECTED_TIME, 5).try_cast("int")
     half = F.upper(F.regexp_extract(c, _COLLECTED_TIME, 6))
     ok = c.rlike(_COLLECTED_TIME) & (hour >= 1) & (hour <= 12) & (minute <= 59)
     hour24 = F.when(half == "AM", hour % 12).otherwise(hour % 12 + 12)

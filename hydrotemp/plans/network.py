@@ -95,7 +95,16 @@ def match_points(sites: DataFrame) -> DataFrame:
 
 def match_sites(sites: DataFrame, reaches: DataFrame, radius: float = MATCH_RADIUS_M) -> DataFrame:
     """Nearest reach within ``radius`` per site; sites near an upstream end move to the single inflowing reach."""
-    points = match_points(sites)
+    return match_points_to_reaches(match_points(sites), reaches, radius)
+
+
+def match_points_to_reaches(points: DataFrame, reaches: DataFrame, radius: float = MATCH_RADIUS_M) -> DataFrame:
+    """Match projected points (``site_id``, ``px``, ``py``) to reaches and apply the upstream move.
+
+    A site whose distance to the reach's downstream point exceeds its
+    distance to the upstream point (ratio > 1) sits near the upstream end; it
+    moves to the reach flowing in there when exactly one does.
+    """
     nearest = nearest_line(points, "site_id", reaches, "seg_id", "Shape", radius)
     dirs = reach_direction(reaches).select("seg_id", "up_x", "up_y", "down_x", "down_y")
     inflow = reaches.where(F.col("to_seg") != 0).groupBy(F.col("to_seg").alias("i_seg")).agg(

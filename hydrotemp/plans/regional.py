@@ -24,7 +24,8 @@ REGIONAL_OUTPUT = ["region", "OBSPRED_ID", "NorWeST_ID", "SampleDate", "DailyMea
 def guessed_unit(lo: F.Column, hi: F.Column) -> F.Column:
     """Unit guessed from the smallest and largest daily mean of a group (rules in order)."""
     return (
-        F.when((hi < 35) & (lo < 32), F.lit("deg C"))
+        F.when(lo.isNull() | hi.isNull(), F.lit("unknown"))
+        .when((hi < 35) & (lo < 32), F.lit("deg C"))
         .when((lo >= 32) & (hi >= 35), F.lit("deg F"))
         .when((hi < 32) | (lo < 30), F.lit("deg C"))
         .otherwise(F.lit("unknown"))
@@ -119,7 +120,7 @@ g AS (
          CASE WHEN COUNT(DailyMean) = COUNT(*) THEN MAX(DailyMean) END AS hi, COUNT(*) AS nobs
   FROM r WHERE UOM IS NULL OR UOM = 'Y' GROUP BY region, NorWeST_ID, yr),
 u AS (
-  SELECT *, CASE WHEN hi < 35 AND lo < 32 THEN 'deg C' WHEN lo >= 32 AND hi >= 35 THEN 'deg F'
+  SELECT *, CASE WHEN lo IS NULL OR hi IS NULL THEN 'unknown' WHEN hi < 35 AND lo < 32 THEN 'deg C' WHEN lo >= 32 AND hi >= 35 THEN 'deg F'
                  WHEN hi < 32 OR lo < 30 THEN 'deg C' ELSE 'unknown' END AS unit FROM g)
 """
 

@@ -40,15 +40,33 @@ def read_reading_stream(spark: SparkSession, source_dir: str, files_per_trigger:
     )
 
 
+# Spark's event-time watermark starts at the epoch, so a reading dated before
+# 1970 would count as late in the first micro-batch.  Windows and the
+# watermark therefore run on the event time shifted forward by a whole number
+# of days (keeping UTC day boundaries), and dates are shifted back after.
+EVENT_SHIFT_DAYS = 100_000
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def shifted_event_time(ts: F.Column) -> F.Column:
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(EVENT_SHIFT_DAYS * _MICROS_PER_DAY))
+
+
+def unshifted_date(window_start: F.Column) -> F.Column:
+    day = F.floor(F.unix_micros(window_start) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(day - F.lit(EVENT_SHIFT_DAYS))
+
+
 def daily_state(readings: DataFrame, late_days: int = 10) -> DataFrame:
     """Streaming aggregation: per (site, UTC day, sensor) the set of distinct readings.
 
     A repeated reading is an exact copy, so the set holds it once.  The set of
     one day and sensor is bounded by the readings of a day.
     """
-    long = melt_instant(readings).withWatermark("dateTime", f"{late_days} days")
+    long = melt_instant(readings).withColumn("event_time", shifted_event_time(F.col("dateTime")))
+    long = long.withWatermark("event_time", f"{late_days} days")
     return long.groupBy(
-        "site_no", F.window("dateTime", "1 day").alias("day"), "location_info"
+        "site_no", F.window("event_time", "1 day").alias("day"), "location_info"
     ).agg(F.collect_set(F.struct("dateTime", "temperature", "cd")).alias("readings"))
 
 
@@ -61,7 +79,7 @@ def summarise_days(state: DataFrame) -> DataFrame:
     codes = F.array_distinct(F.transform(F.array_sort("readings"), lambda r: r["cd"]))
     return state.where(n_values > 0).select(
         "site_no",
-        utc_date(F.col("day.start")).alias("Date"),
+        unshifted_date(F.col("day.start")).alias("Date"),
         "location_info",
         (total / n_values).alias("Mean_temperature"),
         F.array_min(values).alias("Min_temperature"),
