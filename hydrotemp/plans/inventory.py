@@ -35,6 +35,12 @@ INVENTORY_COLUMNS = [
     "MonitoringLocationIdentifier", "OrganizationIdentifier", "ResolvedMonitoringLocationTypeName", "StateName",
     "CountyName", "HUCEightDigitCode", "latitude", "longitude",
 ]
+# Portal pull windows by start year: one window for 1900-1979, three-year
+# windows from 1980, two-year windows from 1998, one-year windows from 2004 on.
+PULL_FIRST_YEAR = 1900
+PULL_WINDOW_BREAKS = [(1980, 3), (1998, 2), (2004, 1)]
+PULL_LAST_DATE = "2022-03-28"
+
 GAUGE_REDUCED_COLUMNS = [
     "site_no", "agency_cd", "site_tp_cd", "dec_lat_va", "dec_long_va", "begin_date", "end_date", "count_nu",
 ]
@@ -105,6 +111,49 @@ def state_site_counts(inventory: DataFrame, keyword: str = "stream") -> DataFram
     )
 
 
+def pull_window_start(year: F.Column) -> F.Column:
+    """Start year of the pull window that holds ``year`` (null before the first window)."""
+    (y1, w1), (y2, w2), (y3, _) = PULL_WINDOW_BREAKS
+    return (
+        F.when(year < PULL_FIRST_YEAR, F.lit(None))
+        .when(year < y1, F.lit(PULL_FIRST_YEAR))
+        .when(year < y2, F.lit(y1) + F.floor((year - y1) / w1) * w1)
+        .when(year < y3, F.lit(y2) + F.floor((year - y2) / w2) * w2)
+        .otherwise(year)
+    ).cast("int")
+
+
+def pull_window_end(start: F.Column) -> F.Column:
+    """Last year of the window starting in ``start``; windows stop at the clipped break years."""
+    (y1, w1), (y2, w2), (y3, _) = PULL_WINDOW_BREAKS
+    return (
+        F.when(start == PULL_FIRST_YEAR, F.lit(y1 - 1))
+        .when(start < y2, F.least(start + (w1 - 1), F.lit(y2 - 1)))
+        .when(start < y3, F.least(start + (w2 - 1), F.lit(y3 - 1)))
+        .otherwise(start)
+    ).cast("int")
+
+
+def results_by_pull_window(results: DataFrame, last_date: str = PULL_LAST_DATE) -> DataFrame:
+    """Distinct results and sites per portal pull window, from the results' start dates.
+
+    The window of a result is a column expression of its start year, so this
+    is one grouped aggregation; results before the first window or after the
+    last pull year are left out.
+    """
+    last_year = int(last_date[:4])
+    year = F.year("start_date")
+    start = pull_window_start(year)
+    dated = results.where((year <= last_year) & start.isNotNull()).withColumn("_w", start)
+    return dated.groupBy("_w").agg(
+        F.count_distinct("result_id").alias("n_results"), F.count_distinct("site_id").alias("n_sites")
+    ).select(
+        F.make_date(F.col("_w"), F.lit(1), F.lit(1)).alias("window_start"),
+        F.make_date(pull_window_end(F.col("_w")), F.lit(12), F.lit(31)).alias("window_end"),
+        "n_results", "n_sites",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Gauge inventory
 
@@ -217,6 +266,11 @@ def state_site_counts_table(spark: SparkSession, data_dir: str, keyword: str = "
     return state_site_counts(read_table(spark, data_dir, "wq_inventory"), keyword)
 
 
+def portal_results_by_pull_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hydrotemp.sources.portal import typed_results
+    return results_by_pull_window(typed_results(read_table(spark, data_dir, "wq_results")))
+
+
 def gauge_inventory_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge_inventory_summary(read_table(spark, data_dir, "gauge_inventory"))
 
@@ -308,3 +362,17 @@ FROM wq_inventory
 WHERE regexp_matches(ResolvedMonitoringLocationTypeName, '(?i)stream') AND StateName IS NOT NULL
 GROUP BY 1
 """
+
+PORTAL_RESULTS_BY_PULL_WINDOW_SQL = """
+WITH r AS (SELECT DISTINCT ResultIdentifier, MonitoringLocationIdentifier, year(ActivityStartDate) AS y FROM wq_results),
+w AS (
+  SELECT *, CASE WHEN y < 1900 THEN NULL WHEN y < 1980 THEN 1900
+                 WHEN y < 1998 THEN 1980 + CAST(floor((y - 1980) / 3) AS INTEGER) * 3
+                 WHEN y < 2004 THEN 1998 + CAST(floor((y - 1998) / 2) AS INTEGER) * 2 ELSE y END AS ws
+  FROM r WHERE y <= 2022)
+SELECT make_date(ws, 1, 1) AS window_start,
+       make_date(CASE WHEN ws = 1900 THEN 1979 WHEN ws < 1998 THEN least(ws + 2, 1997)
+                      WHEN ws < 2004 THEN least(ws + 1, 2003) ELSE ws END, 12, 31) AS window_end,
+       COUNT(DISTINCT ResultIdentifier) AS n_results, COUNT(DISTINCT MonitoringLocationIdentifier) AS n_sites
+FROM w WHERE ws IS NOT NULL GROUP BY ws
+"""

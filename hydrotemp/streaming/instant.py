@@ -11,7 +11,8 @@ changing once the watermark passes its end and its state is dropped.
 
 ``run_instant_dedupe`` lands readings without repeats: each micro-batch is
 de-duplicated on (site_no, dateTime), anti-joined against the readings
-already landed, and written to its own ``batch_id=N`` folder.  Late readings
+already landed, and written to its own ``batch_id=N`` folder, split by the
+month of the reading.  Late readings
 are still written, and a replayed batch replaces its own folder.
 """
 
@@ -130,14 +131,15 @@ def run_instant_dedupe(spark: SparkSession, source_dir: str, table_dir: str, che
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*READING_COLUMNS).dropDuplicates(["site_no", "dateTime"]).withColumn(
-            "obs_date", utc_date("dateTime")
+            "obs_month", F.date_format(utc_date("dateTime"), "yyyy-MM")
         )
         landed = _landed(batch.sparkSession, table_dir)
         if landed is not None:
-            # Only earlier batches count: a replayed batch must not see its own first attempt.
-            earlier = landed.where(F.col("batch_id") < batch_id).select("site_no", "dateTime", "obs_date")
-            fresh = fresh.join(earlier, ["site_no", "dateTime", "obs_date"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("obs_date").parquet(f"{table_dir}/batch_id={batch_id}")
+            # Only earlier batches count: a replayed batch must not see its own first attempt.  The month
+            # is part of the join key so the scan of landed readings can be pruned to the batch's months.
+            earlier = landed.where(F.col("batch_id") < batch_id).select("site_no", "dateTime", "obs_month")
+            fresh = fresh.join(earlier, ["site_no", "dateTime", "obs_month"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("obs_month").parquet(f"{table_dir}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

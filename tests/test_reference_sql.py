@@ -38,6 +38,8 @@ CASES = {
     "source_overlap_site_days": (combined.source_overlap_site_days_table, combined.SOURCE_OVERLAP_SITE_DAYS_SQL),
     "daily_product_summary": (combined.daily_product_summary_table, combined.DAILY_PRODUCT_SUMMARY_SQL),
     "cleaning_drop_report": (landing.cleaning_drop_report_table, landing.CLEANING_DROP_REPORT_SQL),
+    "portal_results_by_pull_window": (inventory.portal_results_by_pull_window_table,
+                                      inventory.PORTAL_RESULTS_BY_PULL_WINDOW_SQL),
 }
 
 

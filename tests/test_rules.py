@@ -230,3 +230,16 @@ def test_balanced_batches(spark):
     smalls = [t for b, (n, t) in per.items() if b != big]
     assert max(smalls) - min(smalls) <= 30_000
     assert out.count() == len(sizes)
+
+
+def test_pull_windows(spark):
+    from hydrotemp.plans.inventory import pull_window_end, pull_window_start
+    years = [1899, 1900, 1979, 1980, 1982, 1983, 1995, 1997, 1998, 1999, 2002, 2003, 2004, 2022]
+    df = spark.createDataFrame([(y,) for y in years], "y int")
+    got = [(r.s, r.e) for r in df.select(pull_window_start(F.col("y")).alias("s")).select(
+        "s", pull_window_end(F.col("s")).alias("e")).collect()]
+    assert got == [(None, None), (1900, 1979), (1900, 1979), (1980, 1982), (1980, 1982), (1983, 1985),
+                   (1995, 1997), (1995, 1997), (1998, 1999), (1998, 1999), (2002, 2003), (2002, 2003),
+                   (2004, 2004), (2022, 2022)]
+    starts = {s for s, _ in got if s is not None}
+    assert len(starts | {1986, 1989, 1992, 2000} | set(range(2005, 2022))) == 29
