@@ -32,9 +32,7 @@ def balanced_batches(
     """
     size = F.col(size_col)
     big = size >= F.lit(target)
-    if group_col is None:
-        items = items.withColumn("_group", F.lit(0))
-    groups = [group_col or "_group"]
+    groups = [group_col] if group_col else []
     tagged = items.withColumn("_big", F.coalesce(big, F.lit(False)))
 
     stats = tagged.groupBy(*groups).agg(
@@ -54,13 +52,19 @@ def balanced_batches(
     # Offsets turn the global index into a rank within (group, big/small).
     starts = ranked.groupBy(*groups, "_big").agg(F.min("_idx").alias("_start"))
     ranked = ranked.join(F.broadcast(starts), [*groups, "_big"]).withColumn("_r", F.col("_idx") - F.col("_start"))
-    # One row per group: the group count bounds the broadcast side.
-    ranked = ranked.join(F.broadcast(stats), groups)
+    if groups:
+        # One row per group: the group count bounds the broadcast side.
+        ranked = ranked.join(F.broadcast(stats), groups)
+    else:
+        # Without groups the statistics are three numbers; they enter as literals.
+        row = stats.first()
+        for c in ("_n_big", "_n_small", "_sum_small", "_k"):
+            ranked = ranked.withColumn(c, F.lit(row[c]).cast("long"))
 
     two_k = F.col("_k") * 2
     pos = F.col("_r") % F.when(two_k > 0, two_k)
     snake = F.when(pos < F.col("_k"), pos).otherwise(two_k - 1 - pos)
     batch = F.when(F.col("_big"), F.col("_r") + 1).otherwise(F.col("_n_big") + snake + 1)
     return ranked.withColumn("batch", batch.cast("long")).drop(
-        "_big", "_idx", "_start", "_r", "_n_big", "_n_small", "_sum_small", "_k", "_group"
+        "_big", "_idx", "_start", "_r", "_n_big", "_n_small", "_sum_small", "_k"
     )

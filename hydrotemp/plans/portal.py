@@ -169,34 +169,32 @@ def daily_temperatures(resolved: DataFrame) -> DataFrame:
     of each kind.  Both kinds are kept, so a site-day can appear twice.
     """
     surface = temperature_rows(resolved).where(F.coalesce(*[F.col(c) for c in DEPTH_VALUE_COLUMNS]).isNull())
+    # Both kinds come out of one grouped aggregation keyed by the kind, so the
+    # resolved results are computed and shuffled once.
     n = F.count(F.lit(1))
-    raw = (
-        surface.where(F.col("stat_code").isNull())
-        .groupBy("site_id", "date")
-        .agg(
-            n.alias("n_obs"),
-            strict_mean("value").alias("mean_temp_degC"),
-            F.when(n > 1, strict_min("value")).alias("min_temp_degC"),
-            F.when(n > 1, strict_max("value")).alias("max_temp_degC"),
-            F.when(n == 1, F.max("time")).alias("time"),
-        )
-        .withColumn("stat_based", F.lit(False))
+    grouped = surface.withColumn("stat_based", F.col("stat_code").isNotNull()).groupBy(
+        "site_id", "date", "stat_based"
+    ).agg(
+        n.alias("_n"),
+        strict_mean("value").alias("_mean"),
+        strict_min("value").alias("_min"),
+        strict_max("value").alias("_max"),
+        F.max("time").alias("_time"),
+        _slot("(?i)mean").alias("_s_mean"),
+        _slot("(?i)min").alias("_s_min"),
+        _slot("(?i)max").alias("_s_max"),
     )
-    coded = (
-        surface.where(F.col("stat_code").isNotNull())
-        .groupBy("site_id", "date")
-        .agg(
-            _slot("(?i)mean").alias("mean_temp_degC"),
-            _slot("(?i)min").alias("min_temp_degC"),
-            _slot("(?i)max").alias("max_temp_degC"),
-        )
-        .withColumn("n_obs", F.lit(None).cast("long"))
-        .withColumn("time", F.lit(None).cast("string"))
-        .withColumn("stat_based", F.lit(True))
+    coded = F.col("stat_based")
+    several = F.col("_n") > 1
+    daily = grouped.select(
+        "site_id", "date", "stat_based",
+        F.when(~coded & (F.col("_n") == 1), F.col("_time")).alias("time"),
+        F.when(coded, F.col("_s_mean")).otherwise(F.col("_mean")).alias("mean_temp_degC"),
+        F.when(coded, F.col("_s_min")).when(several, F.col("_min")).alias("min_temp_degC"),
+        F.when(coded, F.col("_s_max")).when(several, F.col("_max")).alias("max_temp_degC"),
+        F.when(~coded, F.col("_n")).alias("n_obs"),
     )
-    cols = ["site_id", "date", "stat_based", "time", "mean_temp_degC", "min_temp_degC", "max_temp_degC", "n_obs"]
-    both = raw.select(*cols).unionByName(coded.select(*cols))
-    return both.where(in_range_or_null(["mean_temp_degC", "min_temp_degC", "max_temp_degC"], LOW_LIMIT_C, HIGH_LIMIT_C))
+    return daily.where(in_range_or_null(["mean_temp_degC", "min_temp_degC", "max_temp_degC"], LOW_LIMIT_C, HIGH_LIMIT_C))
 
 
 def daily_depths(resolved: DataFrame) -> DataFrame:
