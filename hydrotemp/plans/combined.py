@@ -1,8 +1,8 @@
 """The combined daily table: four sources in one schema, de-duplicated by source priority.
 
 Source priority is gauge, then portal, then logger, then regional.  Portal
-and logger rows are dropped when the gauge reports the same site-day (a
-null-safe anti-join); then one row is kept per distinct
+and logger rows are dropped when the gauge reports the same site-day; then
+one row is kept per distinct
 (site_id, date, time, mean, min, max), the one from the highest-priority
 source.  The keep-first step is a grouped ``min`` over a struct whose first
 field is the source rank, so Spark combines it map-side before the shuffle
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.nulls import distinct_with_null, paste
@@ -139,22 +139,24 @@ def date_window() -> F.Column:
     return (F.col("date") > F.lit(EARLIEST_DATE).cast("date")) & (F.col("date") < upper)
 
 
+GAUGE_SOURCES = ["nwis_dv", "nwis_uv"]
+YIELDING_SOURCES = ["wqp", "ecosheds"]
+
+
 def combine_daily(products: SourceDaily) -> DataFrame:
-    """Anti-join lower sources against gauge site-days, keep the first of equal rows, bound the dates."""
-    gauge_days = products.gauge.select("site_id", "date").distinct()
-    def not_on_gauge_day(df: DataFrame) -> DataFrame:
-        g = gauge_days.select(F.col("site_id").alias("g_site"), F.col("date").alias("g_date"))
-        cond = (df["site_id"] == g["g_site"]) & df["date"].eqNullSafe(g["g_date"])
-        return df.join(g, cond, "left_anti")
-
-    union = (
-        products.gauge
-        .unionByName(not_on_gauge_day(products.portal))
-        .unionByName(not_on_gauge_day(products.logger))
-        .unionByName(products.regional)
-    )
+    """Drop portal and logger rows on gauge site-days, keep the first of equal rows, bound the dates.
+
+    Both rules key on the site-day: a window over (site_id, date) marks the
+    site-days the gauge reports, and its hash partitioning also serves the
+    keep-first aggregation (whose keys start with site_id, date), so the four
+    products are shuffled once and each is computed once.
+    """
+    union = products.all().where(date_window())
+    site_day = Window.partitionBy("site_id", "date")
+    marked = union.withColumn("_gauge_day", F.max(F.col("source").isin(GAUGE_SOURCES).cast("int")).over(site_day))
+    kept = marked.where(~(F.col("source").isin(YIELDING_SOURCES) & (F.col("_gauge_day") == 1))).drop("_gauge_day")
     others = [c for c in DAILY_COLUMNS if c not in DEDUPE_KEYS]
-    ranked = union.where(date_window()).withColumn("_rank", source_rank())
+    ranked = kept.withColumn("_rank", source_rank())
     # The struct orders by source rank first; the remaining fields only make
     # the choice among same-source copies deterministic.
     best = ranked.groupBy(*DEDUPE_KEYS).agg(
