@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.nulls import in_range_strict, not_matching
@@ -45,9 +45,17 @@ def fahrenheit_series(values: DataFrame) -> DataFrame:
 
 
 def convert_fahrenheit_series(values: DataFrame) -> DataFrame:
-    """Convert every value of a Fahrenheit series to Celsius (one window pass over the series)."""
-    is_f = F.max("mean").over(Window.partitionBy("series_id")) >= FAHRENHEIT_SERIES_MEAN
-    converted = values.withColumn("_is_f", F.coalesce(is_f, F.lit(False)))
+    """Convert every value of a Fahrenheit series to Celsius.
+
+    The per-series test is a grouped maximum (combined map-side, one row per
+    series) joined back on the null-safe series key, so a very long series
+    is never gathered into one task the way a window over it would be.
+    """
+    verdict = values.groupBy(F.col("series_id").alias("_f_series")).agg(
+        (F.max("mean") >= FAHRENHEIT_SERIES_MEAN).alias("_is_f")
+    )
+    converted = values.join(verdict, values["series_id"].eqNullSafe(verdict["_f_series"]), "left").drop("_f_series")
+    converted = converted.withColumn("_is_f", F.coalesce(F.col("_is_f"), F.lit(False)))
     for c in ("mean", "min", "max"):
         converted = converted.withColumn(c, F.when(F.col("_is_f"), f_to_c(c)).otherwise(F.col(c)))
     return converted.drop("_is_f")

@@ -144,11 +144,13 @@ def match_checks(matches: DataFrame) -> DataFrame:
 def checked_matches(sites: DataFrame, reaches: DataFrame) -> DataFrame:
     """Matches that fail the job when a site matches twice or a match has no reach."""
     m = match_sites(sites, reaches)
-    bad = F.count(F.lit(1)).over(Window.partitionBy("site_id")) > 1
-    guard = F.assert_true(~bad & F.col("seg_id_reassign").isNotNull(),
+    # Matches per site as a grouped count joined back (not a window over the site).
+    per_site = m.groupBy(F.col("site_id").alias("_c_site")).agg(F.count(F.lit(1)).alias("_c_n"))
+    m = m.join(per_site, m["site_id"].eqNullSafe(per_site["_c_site"])).drop("_c_site")
+    guard = F.assert_true((F.col("_c_n") == 1) & F.col("seg_id_reassign").isNotNull(),
                           F.lit("a site matched twice or a match has a null reach"))
     # The guard is null when the check holds; tying it to an output column keeps it in the plan.
-    return m.withColumn("seg_id_reassign", F.when(guard.isNull(), F.col("seg_id_reassign")))
+    return m.withColumn("seg_id_reassign", F.when(guard.isNull(), F.col("seg_id_reassign"))).drop("_c_n")
 
 
 def clean_site_type(c: Column) -> Column:
@@ -167,25 +169,46 @@ def reach_site_counts(matches: DataFrame) -> DataFrame:
     return matches.groupBy(F.col("seg_id_reassign").alias("seg_id")).agg(F.count(F.lit(1)).alias("n_sites"))
 
 
+def top_values_by_rank(rows: DataFrame, value_col: str, order: Column, n: int) -> DataFrame:
+    """The values of ``value_col`` whose rank is at most ``n``, with that rank.
+
+    The rank is the SQL ``rank()`` of the rows under ``order`` (one plus the
+    rows strictly ahead; ties share it).  Only the first ``n`` distinct
+    values can rank within ``n``, so the rows are first counted per value
+    (a grouped count, combined map-side), the first ``n`` values are taken
+    with a per-partition top-n, and the running sum runs over those at most
+    ``n`` rows.  No step gathers the ranked rows themselves into one task.
+    """
+    per_value = rows.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    first = per_value.orderBy(order).limit(n)
+    ahead = F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    return first.select(value_col, (F.coalesce(ahead, F.lit(0)) + 1).alias("rank")).where(F.col("rank") <= n)
+
+
 def ranked_by_length(matches: DataFrame, reaches: DataFrame, longest: bool, n: int = REVIEW_TOP_N) -> DataFrame:
     """Matches on the longest (or shortest) reaches; ``rank`` shares ties and skips after them.
 
-    ``rank() <= n`` over a global order is planned with a per-partition
-    top-n limit before the single final window, so only a few rows per
-    partition move.
+    The ranked rows are site matches, so one long reach with many sites fills
+    several places.  The qualifying lengths (at most ``n`` rows) are found
+    first and joined back as a broadcast of that bounded size.
     """
     lengths = reaches.select(F.col("seg_id").alias("seg_id_reassign"), "shape_length")
     rows = matches.join(lengths, "seg_id_reassign")
     order = F.col("shape_length").desc() if longest else F.col("shape_length").asc()
-    ranked = rows.withColumn("rank", F.rank().over(Window.orderBy(order)))
-    return ranked.where(F.col("rank") <= n).select(
+    top = top_values_by_rank(rows, "shape_length", order, n).withColumnRenamed("shape_length", "_len")
+    ranked = rows.join(F.broadcast(top), rows["shape_length"].eqNullSafe(top["_len"]))
+    return ranked.select(
         "site_id", F.col("seg_id_reassign").alias("seg_id"), "shape_length", F.col("rank").cast("int").alias("rank")
     )
 
 
 def busiest_reaches(matches: DataFrame, n: int = REVIEW_TOP_N) -> DataFrame:
+    """All sites on the ``n`` reaches with most matched sites (ties kept), with the reach rank."""
     counts = reach_site_counts(matches)
-    top = counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n_sites").desc()))).where(F.col("rank") <= n)
+    order = F.col("n_sites").desc()
+    top_counts = top_values_by_rank(counts, "n_sites", order, n).withColumnRenamed("n_sites", "_k")
+    # ``top_counts`` has at most n rows; the chosen reaches may be many when counts tie.
+    top = counts.join(F.broadcast(top_counts), counts["n_sites"] == top_counts["_k"]).drop("_k")
     return matches.join(top, matches["seg_id_reassign"] == top["seg_id"]).select(
         "site_id", "seg_id", "n_sites", F.col("rank").cast("int").alias("rank")
     )

@@ -13,13 +13,13 @@ Steps, in order:
    stated depth).
 
 Each step is one lazy DataFrame transformation; the site filter is a semi-join,
-the single-reading test is a count over the site-day, the statistics are
+the single-reading test is a grouped count per site-day joined back, the statistics are
 grouped aggregations with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.dates import collected_date, collected_time
@@ -89,14 +89,26 @@ def date_case() -> F.Column:
 
 
 def with_date_case(screened: DataFrame) -> DataFrame:
-    """Tag rows with their date rule; ranged rows without a usable comment get their site-day size."""
+    """Tag rows with their date rule; ranged rows without a usable comment get their site-day size.
+
+    The size is a grouped count over those ranged rows, attached with one
+    left join on the null-safe site-day (only rows of that rule match).  A
+    busy site-day is counted map-side rather than gathered into one task as
+    a window would, and the results are not split into branches that each
+    scan them again.  The count table holds one row per ranged site-day;
+    adaptive execution broadcasts it only when its measured size is small.
+    """
     tagged = screened.withColumn("date_case", date_case())
-    site_day = Window.partitionBy("site_id", "start_date")
-    others = tagged.where(F.col("date_case") == OTHER_RANGE).withColumn(
-        "site_day_rows", F.count(F.lit(1)).over(site_day)
+    others = tagged.where(F.col("date_case") == OTHER_RANGE)
+    sizes = others.groupBy(F.col("site_id").alias("_sd_site"), F.col("start_date").alias("_sd_date")).agg(
+        F.count(F.lit(1)).alias("site_day_rows")
+    )
+    same_day = (
+        (F.col("date_case") == OTHER_RANGE)
+        & tagged["site_id"].eqNullSafe(sizes["_sd_site"])
+        & tagged["start_date"].eqNullSafe(sizes["_sd_date"])
     )
-    rest = tagged.where(F.col("date_case") != OTHER_RANGE).withColumn("site_day_rows", F.lit(None).cast("long"))
-    return others.unionByName(rest)
+    return tagged.join(sizes, same_day, "left").drop("_sd_site", "_sd_date")
 
 
 def resolve_date_ranges(screened: DataFrame) -> DataFrame:
@@ -156,8 +168,9 @@ def temperature_rows(resolved: DataFrame) -> DataFrame:
 
 
 def _slot(pattern: str) -> F.Column:
+    """Value of the lowest result id whose statistic code matches ``pattern`` and whose value is present."""
     hit = matches("stat_code", pattern) & F.col("value").isNotNull()
-    return F.min(F.when(hit, F.struct(F.col("result_id"), F.col("value"))))["value"]
+    return F.min_by(F.when(hit, F.col("value")), F.when(hit, F.col("result_id")))
 
 
 def daily_temperatures(resolved: DataFrame) -> DataFrame:

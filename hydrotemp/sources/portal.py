@@ -38,9 +38,13 @@ def parse_decimal(text) -> F.Column:
 def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = False) -> DataFrame:
     """One typed row per distinct result id.
 
-    Rows that share a result id are copies from overlapping pulls, so any one
-    of them stands for the result.  ``keep_depths`` carries the four depth
-    value/unit pairs along for the depth-aware daily products.
+    Rows that share a result id are exact copies from overlapping pulls, so
+    removing repeated rows leaves one row per result.  That is a ``distinct``
+    over the typed columns: a hash aggregation that combines copies map-side,
+    and, since every column is a grouping key, lets Catalyst push later
+    filters and the stream-site semi-join below it, down to the scan.
+    ``keep_depths`` carries the four depth value/unit pairs along for the
+    depth-aware daily products.
     """
     cols = [
         F.col("ResultIdentifier").alias("result_id"),
@@ -61,7 +65,7 @@ def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = F
         cols += [F.col(c) for pair in DEPTH_COLUMNS for c in pair]
     if keep_text:
         cols.append(F.col("ResultMeasureValue").alias("value_text"))
-    return raw.dropDuplicates(["ResultIdentifier"]).select(*cols)
+    return raw.select(*cols).distinct()
 
 
 def unparsed_value_count(raw: DataFrame) -> F.Column:
@@ -92,5 +96,5 @@ def ingest_portal_results(spark: SparkSession, data_dir: str, out_path: str) ->
 
 def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: results whose value text is present but did not parse, by distinct result."""
-    raw = read_table(spark, data_dir, "wq_results").dropDuplicates(["ResultIdentifier"])
+    raw = read_table(spark, data_dir, "wq_results").distinct()
     return raw.agg(F.count(F.lit(1)).alias("rows"), unparsed_value_count(raw).alias("unparsed_values"))

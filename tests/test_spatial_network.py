@@ -171,3 +171,30 @@ def test_upstream_move_rule(spark):
            for r in network.match_points_to_reaches(sites_df, reaches).collect()}
     # s20: ratio > 1 and one inflow -> moves; s30: two inflows -> stays; s40: isolated, ratio null -> stays.
     assert got == {"s20": (20, 21, False), "s30": (30, 30, False), "s40": (40, 40, True)}
+
+
+def test_top_values_by_rank_equals_rank_window(spark):
+    from pyspark.sql import Window
+
+    # Lengths with ties, a null and a tie that straddles the cut.
+    lengths = [5.0, 5.0, 9.0, 1.0, 1.0, 1.0, None, 7.0, 7.0, 3.0, 2.0, 2.0]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(lengths)], "id long, v double")
+    for order in (F.col("v").desc(), F.col("v").asc()):
+        for n in (1, 2, 3, 4, 6, 20):
+            top = network.top_values_by_rank(rows, "v", order, n).withColumnRenamed("v", "tv")
+            got = sorted(
+                (r.id, r.rank) for r in rows.join(top, rows["v"].eqNullSafe(top["tv"])).select("id", "rank").collect()
+            )
+            want = sorted(
+                (r.id, r.rank)
+                for r in rows.withColumn("rank", F.rank().over(Window.orderBy(order))).where(F.col("rank") <= n).collect()
+            )
+            assert got == want, (order, n)
+
+
+def test_busiest_reaches_keeps_ties(spark):
+    pairs = [("a", 1), ("b", 1), ("c", 2), ("d", 2), ("e", 3), ("f", 4)]
+    matches = spark.createDataFrame(pairs, "site_id string, seg_id_reassign long")
+    got = sorted(tuple(r) for r in network.busiest_reaches(matches, n=1).collect())
+    assert got == [("a", 1, 2, 1), ("b", 1, 2, 1), ("c", 2, 2, 1), ("d", 2, 2, 1)]
+    assert network.busiest_reaches(matches, n=3).count() == 6
