@@ -95,6 +95,23 @@ def daily_range_quantiles(gauge_daily: DataFrame, after: str = "2000-01-01", acc
     ).select(F.element_at(F.array(*[F.lit(p) for p in RANGE_QUANTILES]), F.col("i") + 1).alias("p"), "range_quantile")
 
 
+def sensor_coverage(gauge_daily: DataFrame) -> DataFrame:
+    """Days with data per gauge site and sensor location, for each service.
+
+    One row per (site_no, location_info, source): the days with a daily
+    value, the first and last of them, and the days with a mean.  Comparing
+    the daily and instantaneous services per location shows which sensor
+    carries the longest record at a site.  A grouped aggregation; a null
+    location (the default sensor) is its own group.
+    """
+    return gauge_daily.groupBy("site_no", "location_info", "source").agg(
+        F.count_distinct("Date").alias("n_days"),
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.count_distinct(F.when(F.col("Mean_temperature").isNotNull(), F.col("Date"))).alias("n_mean_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Table jobs.
 
@@ -109,6 +126,10 @@ def gauge_daily_temperatures_table(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def gauge_sensor_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_coverage(gauge_daily_temperatures_table(spark, data_dir))
+
+
 def daily_range_quantiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_range_quantiles(gauge_daily_temperatures_table(spark, data_dir))
 
@@ -160,3 +181,9 @@ WHERE (Mean_temperature IS NULL OR (Mean_temperature > -0.5 AND Mean_temperature
   AND (Min_temperature IS NULL OR (Min_temperature > -0.5 AND Min_temperature < 35))
   AND (Max_temperature IS NULL OR (Max_temperature > -0.5 AND Max_temperature < 35))
 """
+
+GAUGE_SENSOR_COVERAGE_SQL = f"""
+SELECT site_no, location_info, source, COUNT(DISTINCT Date) AS n_days, MIN(Date) AS first_date,
+       MAX(Date) AS last_date, COUNT(DISTINCT CASE WHEN Mean_temperature IS NOT NULL THEN Date END) AS n_mean_days
+FROM ({GAUGE_DAILY_TEMPERATURES_SQL}) GROUP BY site_no, location_info, source
+"""

@@ -243,3 +243,25 @@ def test_pull_windows(spark):
                    (2004, 2004), (2022, 2022)]
     starts = {s for s, _ in got if s is not None}
     assert len(starts | {1986, 1989, 1992, 2000} | set(range(2005, 2022))) == 29
+
+
+def test_flagged_site_days_brute_force(spark):
+    # Two peer groups: one with a clear spike, one with a single row (no deviation, cut-off 5).
+    rows = [
+        ("a", dt.date(2020, 7, 1), "wqp", "ST", 0, 0, 31, m, None)
+        for m in [20.0, 20.5, 21.0, 19.5, 20.0, 20.2, 19.8, 20.1] * 3 + [34.0]
+    ] + [("b", dt.date(2020, 7, 1), "norwest", "SP", 1, 1, 31, 12.0, "P")]
+    binned = spark.createDataFrame(
+        rows, "site_id string, date date, source string, site_type string, lat_bin int, lon_bin int, doy_bin int, "
+              "mean_temp_degC double, flag string",
+    )
+    got = qaqc_plan.flagged_site_days(binned).collect()
+    means = [r[7] for r in rows[:25]]
+    m = sum(means) / len(means)
+    sd = (sum((x - m) ** 2 for x in means) / (len(means) - 1)) ** 0.5
+    cut = 5.0 if not (10 <= 3 * sd <= 15) else 3 * sd
+    expected = [x for x in means if x < m - cut or x > m + cut]
+    assert sorted(r.mean_temp_degC for r in got) == sorted(expected) == [34.0]
+    assert all(r.flag == "o" and abs(r.departure - (r.mean_temp_degC - r.group_mean)) < 1e-9 for r in got)
+    flagged_rows = qaqc_plan.flag_outliers(binned).where(has_outlier_part("flag")).count()
+    assert flagged_rows == len(got)
