@@ -116,6 +116,15 @@ def sites_outside_states(raw: RawTables) -> DataFrame:
     return assigned.where(F.size("state_ids") == 0).select("site_id", "site_type", "latitude", "longitude", "source")
 
 
+def first_sites(sites: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` site rows by site id (then source), for a quick look at a site list.
+
+    ``orderBy(...).limit(n)`` runs as a per-partition top-n followed by a
+    merge of at most ``n`` rows per partition.
+    """
+    return sites.orderBy(F.col("site_id").asc_nulls_last(), F.col("source").asc_nulls_last()).limit(n)
+
+
 def projected_sites(catalog: DataFrame) -> DataFrame:
     """Sites with coordinates, projected to the equal-area plane and back."""
     with_xy = catalog.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

@@ -133,7 +133,8 @@ def run_instant_dedupe(spark: SparkSession, source_dir: str, table_dir: str, che
         fresh = batch.select(*READING_COLUMNS).dropDuplicates(["site_no", "dateTime"]).withColumn(
             "obs_month", F.date_format(utc_date("dateTime"), "yyyy-MM")
         )
-        landed = _landed(batch.sparkSession, table_dir)
+        # The first batch has no earlier batches to check against.
+        landed = _landed(batch.sparkSession, table_dir) if batch_id > 0 else None
         if landed is not None:
             # Only earlier batches count: a replayed batch must not see its own first attempt.  The month
             # is part of the join key so the scan of landed readings can be pruned to the batch's months.

@@ -50,3 +50,28 @@ def test_regional_region_from_file_name_and_id_spellings(spark):
     df = files.combine_parts(files.read_regional_daily(spark, one), files.read_regional_daily(spark, two))
     got = sorted((r.region, r.OBSPRED_ID, r.NorWeST_ID, r.SampleDate, r.DailySD) for r in df.collect())
     assert got == [("Snake_Bear", 3, 90, "7/4/2001", 0.4), ("Upper_Flat", 4, 91, "12/31/1999", 0.2)]
+
+
+def test_empty_columns_are_dropped_when_parts_combine(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    a = write(folder, "a.tsv",
+              "ResultIdentifier\tMonitoringLocationIdentifier\tActivityStartDate\tResultMeasureValue\tPrecisionValue\n"
+              "1\tORG-1\t2001-05-01\t12.5\t\n")
+    b = write(folder, "b.tsv",
+              "ResultIdentifier\tMonitoringLocationIdentifier\tActivityStartDate\tResultMeasureValue\tProviderName\n"
+              "2\tORG-2\t2001-05-02\t\tSTORET\n")
+    df = files.combine_portal_parts(files.read_portal_results(spark, a), files.read_portal_results(spark, b))
+    # PrecisionValue is empty in both parts, as is every schema column no file has; the key columns stay.
+    assert df.columns == ["ResultIdentifier", "OrganizationIdentifier", "MonitoringLocationIdentifier",
+                          "ActivityStartDate", "ResultMeasureValue", "ProviderName"]
+    assert sorted((r.ResultIdentifier, r.ResultMeasureValue, r.ProviderName) for r in df.collect()) == [
+        (1, "12.5", None), (2, None, "STORET")]
+
+
+def test_first_sites_takes_lowest_ids(spark):
+    from hydrotemp.plans.sites import first_sites
+
+    rows = [(f"s{i:03d}", "wqp") for i in range(250, 0, -1)] + [(None, "wqp")]
+    sites = spark.createDataFrame(rows, "site_id string, source string")
+    got = [r.site_id for r in first_sites(sites, 100).collect()]
+    assert got == [f"s{i:03d}" for i in range(1, 101)]
