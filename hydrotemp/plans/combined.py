@@ -22,6 +22,7 @@ from hydrotemp.plans import gauge as gauge_plan
 from hydrotemp.plans import logger as logger_plan
 from hydrotemp.plans import portal as portal_plan
 from hydrotemp.plans import regional as regional_plan
+from hydrotemp.session import checkpoint_dir
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.regional import typed_regional_daily
 from hydrotemp.sources.sinks import write_summary, write_table
@@ -151,7 +152,12 @@ def combine_daily(products: SourceDaily) -> DataFrame:
     keep-first aggregation (whose keys start with site_id, date), so the four
     products are shuffled once and each is computed once.
     """
-    union = products.all().where(date_window())
+    return combine_union(products.all())
+
+
+def combine_union(all_rows: DataFrame) -> DataFrame:
+    """The keep-first and date rules of ``combine_daily`` over the four products already in one frame."""
+    union = all_rows.where(date_window())
     site_day = Window.partitionBy("site_id", "date")
     marked = union.withColumn("_gauge_day", F.max(F.col("source").isin(GAUGE_SOURCES).cast("int")).over(site_day))
     kept = marked.where(~(F.col("source").isin(YIELDING_SOURCES) & (F.col("_gauge_day") == 1))).drop("_gauge_day")
@@ -174,26 +180,27 @@ def obs_site_summary(daily: DataFrame) -> DataFrame:
     return daily.agg(F.count(F.lit(1)).alias("n_obs"), distinct_with_null("site_id").alias("n_sites"))
 
 
+PRODUCT_OF_SOURCE = {
+    "nwis_dv": "gauge_daily", "nwis_uv": "gauge_daily", "wqp": "portal_daily", "ecosheds": "logger_daily",
+    "norwest": "regional_daily",
+}
+
+
 def product_summary(raw: RawTables) -> DataFrame:
-    """Observation and site counts of each source product and of the combined table."""
-    gauge = gauge_plan.gauge_daily_temperatures(raw.gauge_daily_wide, raw.gauge_instant).select(
-        F.concat(F.lit(GAUGE_PREFIX), F.col("site_no")).alias("site_id")
-    )
-    portal = portal_plan.daily_temperatures(
-        portal_plan.resolved_results(typed_results(raw.wq_results, keep_depths=True), raw.wq_inventory)
-    ).select("site_id")
-    logger = logger_plan.logger_daily(raw.logger_values, raw.logger_series, raw.logger_locations).select("site_id")
-    regional = regional_plan.regional_daily(typed_regional_daily(raw.regional_daily), raw.regional_sites).select(
-        regional_site_id().alias("site_id")
-    )
-    combined = combined_daily(raw).select("site_id")
-    parts = [("gauge_daily", gauge), ("portal_daily", portal), ("logger_daily", logger),
-             ("regional_daily", regional), ("combined", combined)]
-    tagged = None
-    for name, df in parts:
-        t = df.select(F.lit(name).alias("product"), "site_id")
-        tagged = t if tagged is None else tagged.unionByName(t)
-    return tagged.groupBy("product").agg(
+    """Observation and site counts of each source product and of the combined table.
+
+    The four products are computed once and written to the shared
+    checkpoint folder; both the per-product counts and the combined table
+    read that copy, so the raw sources are not assembled twice.
+    """
+    checkpoint_dir(raw.wq_results.sparkSession)
+    union = source_products(raw).all().checkpoint(eager=True)
+    product = F.lit(None).cast("string")
+    for source, name in PRODUCT_OF_SOURCE.items():
+        product = F.when(F.col("source") == source, F.lit(name)).otherwise(product)
+    per_product = union.select(product.alias("product"), "site_id")
+    combined = combine_union(union).select(F.lit("combined").alias("product"), "site_id")
+    return per_product.unionByName(combined).groupBy("product").agg(
         F.count(F.lit(1)).alias("n_obs"), distinct_with_null("site_id").alias("n_sites")
     )
 
