@@ -236,6 +236,11 @@ def gauge_batches(inventory: DataFrame) -> DataFrame:
     )
 
 
+def batch_sites(batches: DataFrame, task_id: str, records_col: str = "records") -> DataFrame:
+    """The sites of one download batch that have records to fetch (a plain filter, pushed to the scan)."""
+    return batches.where((F.col("task_id") == task_id) & (F.col(records_col) > 0))
+
+
 # ---------------------------------------------------------------------------
 # Table jobs.
 

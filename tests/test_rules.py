@@ -265,3 +265,12 @@ def test_flagged_site_days_brute_force(spark):
     assert all(r.flag == "o" and abs(r.departure - (r.mean_temp_degC - r.group_mean)) < 1e-9 for r in got)
     flagged_rows = qaqc_plan.flag_outliers(binned).where(has_outlier_part("flag")).count()
     assert flagged_rows == len(got)
+
+
+def test_batch_sites_keeps_one_batch_with_records(spark):
+    from hydrotemp.plans.inventory import batch_sites
+
+    rows = [("a", 10, "20220328_001"), ("b", 0, "20220328_001"), ("c", None, "20220328_001"), ("d", 5, "20220328_002")]
+    batches = spark.createDataFrame(rows, "MonitoringLocationIdentifier string, records long, task_id string")
+    got = [r.MonitoringLocationIdentifier for r in batch_sites(batches, "20220328_001").collect()]
+    assert got == ["a"]
