@@ -30,11 +30,17 @@ def daily_from_instant(readings: DataFrame, time_col: str = "dateTime") -> DataF
 
     ``n_obs`` counts readings including null values; ``cd`` joins the distinct
     codes in the order they first appear in time.  Days with no non-null value
-    are dropped.  The work is two grouped aggregations: first per code (which
-    keeps the time a code first appears), then per day; both combine map-side,
-    so no task ever holds a whole day's readings.
+    are dropped.
+
+    The melted readings are hash-partitioned once by (site, UTC day).  That
+    one shuffle serves the removal of repeated readings and both grouped
+    aggregations after it (per code, keeping the time a code first appears,
+    then per day), since their keys all start with the site and the day.  A
+    busy site still spreads over its days, and one day's readings are
+    bounded by the sampling rate.
     """
-    long = melt_instant(readings.distinct(), time_col).withColumn("Date", utc_date(time_col))
+    long = melt_instant(readings, time_col).withColumn("Date", utc_date(time_col))
+    long = long.repartition("site_no", "Date").distinct()
     keys = ["site_no", "Date", "location_info"]
     per_code = long.groupBy(*keys, "cd").agg(
         F.min(time_col).alias("first_seen"),
