@@ -165,6 +165,19 @@ def crosswalk(sites: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def match_share_by_state(crosswalk_rows: DataFrame) -> DataFrame:
+    """Per (state_id, source): stream sites, sites matched to a reach, and the matched share.
+
+    Counts distinct site ids over crosswalk rows (a site in two states counts
+    in each); one grouped aggregation.
+    """
+    matched = F.col("seg_id_reassign").isNotNull()
+    return crosswalk_rows.groupBy("state_id", "source").agg(
+        F.count_distinct("site_id").alias("n_sites"),
+        F.count_distinct(F.when(matched, F.col("site_id"))).alias("n_matched"),
+    ).select("state_id", "source", "n_sites", "n_matched", (F.col("n_matched") / F.col("n_sites")).alias("share"))
+
+
 def reach_site_counts(matches: DataFrame) -> DataFrame:
     return matches.groupBy(F.col("seg_id_reassign").alias("seg_id")).agg(F.count(F.lit(1)).alias("n_sites"))
 
@@ -319,6 +332,10 @@ def site_reach_crosswalk_job(spark: SparkSession, data_dir: str, out_path: str)
     return spark.read.parquet(out_path)
 
 
+def site_match_share_by_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_share_by_state(site_reach_crosswalk_table(spark, data_dir))
+
+
 def match_checks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_checks(_matches(spark, data_dir))
 

@@ -198,3 +198,20 @@ def test_busiest_reaches_keeps_ties(spark):
     got = sorted(tuple(r) for r in network.busiest_reaches(matches, n=1).collect())
     assert got == [("a", 1, 2, 1), ("b", 1, 2, 1), ("c", 2, 2, 1), ("d", 2, 2, 1)]
     assert network.busiest_reaches(matches, n=3).count() == 6
+
+
+def test_match_share_by_state_counts_sites(spark, raw):
+    sites_df = sites.stream_sites_by_state(raw)
+    cw = network.crosswalk(sites_df, network.match_sites(sites_df, raw.reaches))
+    rows = cw.select("site_id", "state_id", "source", "seg_id_reassign").collect()
+    expected = {}
+    for r in rows:
+        all_ids, hit = expected.setdefault((r.state_id, r.source), (set(), set()))
+        all_ids.add(r.site_id)
+        if r.seg_id_reassign is not None:
+            hit.add(r.site_id)
+    got = {(r.state_id, r.source): (r.n_sites, r.n_matched, r.share) for r in network.match_share_by_state(cw).collect()}
+    assert set(got) == set(expected)
+    for k, (all_ids, hit) in expected.items():
+        assert got[k][:2] == (len(all_ids), len(hit))
+        assert abs(got[k][2] - len(hit) / len(all_ids)) < 1e-12
