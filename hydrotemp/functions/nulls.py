@@ -1,7 +1,8 @@
 """Null-aware predicates and text helpers.
 
-Survey data is full of missing values, and the cleaning rules were written for
-a language whose set tests and pattern tests never return "unknown".  These
+Field observations are full of missing values, and the cleaning rules treat
+a missing value in a set test or a pattern test as "no match", never as
+"unknown" (which SQL would give, and a filter would then drop).  These
 helpers spell those semantics out as Spark column expressions:
 
 * ``not_in`` / ``not_matching`` keep rows whose value is null (a missing site
