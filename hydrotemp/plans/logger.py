@@ -51,10 +51,12 @@ def convert_fahrenheit_series(values: DataFrame) -> DataFrame:
     series) joined back on the null-safe series key, so a very long series
     is never gathered into one task the way a window over it would be.
     """
-    verdict = values.groupBy(F.col("series_id").alias("_f_series")).agg(
+    series_units = values.groupBy(F.col("series_id").alias("_f_series")).agg(
         (F.max("mean") >= FAHRENHEIT_SERIES_MEAN).alias("_is_f")
     )
-    converted = values.join(verdict, values["series_id"].eqNullSafe(verdict["_f_series"]), "left").drop("_f_series")
+    converted = values.join(series_units, values["series_id"].eqNullSafe(series_units["_f_series"]), "left").drop(
+        "_f_series"
+    )
     converted = converted.withColumn("_is_f", F.coalesce(F.col("_is_f"), F.lit(False)))
     for c in ("mean", "min", "max"):
         converted = converted.withColumn(c, F.when(F.col("_is_f"), f_to_c(c)).otherwise(F.col(c)))
