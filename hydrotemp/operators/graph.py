@@ -5,14 +5,17 @@ edges and the number of steps, by pointer jumping: each round every
 unresolved node replaces its pointer by its pointer's pointer, doubling the
 distance covered, so a path of length ``d`` resolves in about ``log2(d)``
 rounds of one shuffled join each.  Resolved nodes leave the working set.
-Every round is checkpointed to the shared checkpoint folder, which keeps the
-lineage short and lets a lost executor's work be re-read instead of
-recomputed from the start.  Nodes on (or leading into) a cycle never reach a
+Every round checkpoints the nodes it resolves and the nodes still walking to
+the shared checkpoint folder, which keeps the lineage short and lets a lost
+executor's work be re-read instead of recomputed from the start; resolved
+nodes are written once, in the round that resolves them.  Nodes on (or leading into) a cycle never reach a
 root; they come out with null root and steps.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +38,20 @@ def follow_to_root(edges: DataFrame, node: str = "node", nxt: str = "next", max_
     resolved = pointed.where(F.col("next").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("steps"))
     active = pointed.where(F.col("next").isNotNull()).select("node", "next", F.lit(1).alias("steps"))
     # A root's answer is itself; resolved nodes carry (root, steps) to whoever points at them.
-    resolved = resolved.checkpoint(eager=True)
+    # Each round checkpoints only the nodes it resolves; the pieces are unioned, never rewritten.
+    pieces = [resolved.checkpoint(eager=True)]
     active = active.checkpoint(eager=True)
     remaining = active.count()
+    root_type, next_type = pieces[0].schema["root"].dataType, active.schema["next"].dataType
     for _ in range(max_rounds):
         if remaining == 0:
             break
+        resolved = reduce(DataFrame.unionByName, pieces)
         targets = (
             active.select(F.col("node").alias("t"), F.col("next").alias("t_next"), F.col("steps").alias("t_steps"),
-                          F.lit(None).cast(resolved.schema["root"].dataType).alias("t_root"))
-            .unionByName(resolved.select(F.col("node").alias("t"), F.lit(None).cast(active.schema["next"].dataType)
-                                         .alias("t_next"), F.col("steps").alias("t_steps"), F.col("root").alias("t_root")))
+                          F.lit(None).cast(root_type).alias("t_root"))
+            .unionByName(resolved.select(F.col("node").alias("t"), F.lit(None).cast(next_type).alias("t_next"),
+                                         F.col("steps").alias("t_steps"), F.col("root").alias("t_root")))
         )
         step = active.join(targets, active["next"] == targets["t"], "left")
         done_now = step.where(F.col("t_root").isNotNull()).select(
@@ -54,12 +60,11 @@ def follow_to_root(edges: DataFrame, node: str = "node", nxt: str = "next", max_
         still = step.where(F.col("t_root").isNull() & F.col("t").isNotNull()).select(
             "node", F.col("t_next").alias("next"), (F.col("steps") + F.col("t_steps")).alias("steps")
         )
-        resolved = resolved.unionByName(done_now).checkpoint(eager=True)
+        pieces.append(done_now.checkpoint(eager=True))
         active = still.checkpoint(eager=True)
         now = active.count()
         if now == remaining:
             break  # only cycles are left
         remaining = now
-    unresolved = active.select("node", F.lit(None).cast(resolved.schema["root"].dataType).alias("root"),
-                               F.lit(None).cast("int").alias("steps"))
-    return resolved.unionByName(unresolved)
+    unresolved = active.select("node", F.lit(None).cast(root_type).alias("root"), F.lit(None).cast("int").alias("steps"))
+    return reduce(DataFrame.unionByName, pieces).unionByName(unresolved)
