@@ -16,8 +16,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.hydrotemp.warehouse"
 
 
-def build_session(app_name: str = "hydrotemp", master: str | None = None) -> SparkSession:
-    """Session with the settings the jobs rely on (UTC, AQE, skew handling)."""
+def build_session(
+    app_name: str = "hydrotemp",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    target_partition_bytes: str = "128m",
+) -> SparkSession:
+    """Session with the settings the jobs rely on (UTC, adaptive execution, skew handling).
+
+    Partition sizing: ``target_partition_bytes`` is both the size of a scan
+    split (``spark.sql.files.maxPartitionBytes``) and the size adaptive
+    execution aims for when it coalesces shuffle partitions or splits a
+    skewed one.  ``shuffle_partitions`` is the number of partitions a
+    shuffle starts with before coalescing; give it about the largest
+    shuffle's bytes divided by the target size (for example 40,000 for a
+    5 TB shuffle at 128 MB), so that no partition outgrows executor memory.
+    Left unset, Spark's default applies.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,8 +41,12 @@ def build_session(app_name: str = "hydrotemp", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", target_partition_bytes)
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", target_partition_bytes)
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
