@@ -91,24 +91,33 @@ def date_case() -> F.Column:
 def with_date_case(screened: DataFrame) -> DataFrame:
     """Tag rows with their date rule; ranged rows without a usable comment get their site-day size.
 
-    The size is a grouped count over those ranged rows, attached with one
-    left join on the null-safe site-day (only rows of that rule match).  A
-    busy site-day is counted map-side rather than gathered into one task as
-    a window would, and the results are not split into branches that each
-    scan them again.  The count table holds one row per ranged site-day;
-    adaptive execution broadcasts it only when its measured size is small.
+    Only site-days with two or more such rows change anything (a single one
+    is kept), so the grouped count keeps just those conflict days and is
+    attached with one left join on the null-safe site-day; a ranged row
+    without a match is alone on its site-day.  A busy site-day is counted
+    map-side rather than gathered into one task as a window would, the
+    results are not split into branches that each scan them again, and the
+    joined side holds only the rare conflict days, which adaptive execution
+    broadcasts when their measured size is small.
     """
     tagged = screened.withColumn("date_case", date_case())
     others = tagged.where(F.col("date_case") == OTHER_RANGE)
-    sizes = others.groupBy(F.col("site_id").alias("_sd_site"), F.col("start_date").alias("_sd_date")).agg(
-        F.count(F.lit(1)).alias("site_day_rows")
+    conflicts = (
+        others.groupBy(F.col("site_id").alias("_sd_site"), F.col("start_date").alias("_sd_date"))
+        .agg(F.count(F.lit(1)).alias("_sd_rows"))
+        .where(F.col("_sd_rows") > 1)
     )
     same_day = (
         (F.col("date_case") == OTHER_RANGE)
-        & tagged["site_id"].eqNullSafe(sizes["_sd_site"])
-        & tagged["start_date"].eqNullSafe(sizes["_sd_date"])
+        & tagged["site_id"].eqNullSafe(conflicts["_sd_site"])
+        & tagged["start_date"].eqNullSafe(conflicts["_sd_date"])
+    )
+    rows = F.when(F.col("date_case") == OTHER_RANGE, F.coalesce(F.col("_sd_rows"), F.lit(1).cast("long")))
+    return (
+        tagged.join(conflicts, same_day, "left")
+        .withColumn("site_day_rows", rows)
+        .drop("_sd_site", "_sd_date", "_sd_rows")
     )
-    return tagged.join(sizes, same_day, "left").drop("_sd_site", "_sd_date")
 
 
 def resolve_date_ranges(screened: DataFrame) -> DataFrame:
