@@ -17,6 +17,7 @@ from hydrotemp.functions.geometry import (
 from hydrotemp.operators.graph import follow_to_root
 from hydrotemp.operators.spatial import nearest_line
 from hydrotemp.plans.sites import stream_sites_by_state
+from hydrotemp.session import checkpoint_dir
 from hydrotemp.sources.sinks import write_table
 from hydrotemp.sources.tables import RawTables, read_table
 
@@ -302,9 +303,21 @@ def reaches_near_reach(reaches: DataFrame, seg_id: int | None = None) -> DataFra
 # Table jobs.
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _matches(spark: SparkSession, data_dir: str, read_twice: bool = False) -> DataFrame:
+    """Site matches for the review tables.
+
+    Some review tables read the matches twice (the ranked values, then the
+    rows on them), and the two reads prune different columns, so Spark would
+    run the whole site match once per read.  For those (``read_twice``) the
+    matches, one row per matched site, are written once to the shared
+    checkpoint folder.
+    """
     raw = RawTables.from_dir(spark, data_dir)
-    return match_sites(stream_sites_by_state(raw), raw.reaches)
+    matches = match_sites(stream_sites_by_state(raw), raw.reaches)
+    if not read_twice:
+        return matches
+    checkpoint_dir(spark)
+    return matches.checkpoint(eager=True)
 
 
 def reach_direction_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,19 +358,21 @@ def reach_site_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_reach_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_by_length(_matches(spark, data_dir), read_table(spark, data_dir, "reaches"), longest=True)
+    return ranked_by_length(_matches(spark, data_dir, read_twice=True), read_table(spark, data_dir, "reaches"),
+                            longest=True)
 
 
 def shortest_reach_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_by_length(_matches(spark, data_dir), read_table(spark, data_dir, "reaches"), longest=False)
+    return ranked_by_length(_matches(spark, data_dir, read_twice=True), read_table(spark, data_dir, "reaches"),
+                            longest=False)
 
 
 def busiest_reaches_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return busiest_reaches(_matches(spark, data_dir))
+    return busiest_reaches(_matches(spark, data_dir, read_twice=True))
 
 
 def sample_reaches_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sample_reaches(_matches(spark, data_dir), seed=seed)
+    return sample_reaches(_matches(spark, data_dir, read_twice=True), seed=seed)
 
 
 def headwater_reach_sites_table(spark: SparkSession, data_dir: str) -> DataFrame:
