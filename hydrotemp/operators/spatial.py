@@ -89,13 +89,16 @@ def line_pieces(lines: DataFrame, id_col: str, line_col: str, piece_len: float)
 
 
 def nearest_line(points: DataFrame, point_key: str, lines: DataFrame, id_col: str, line_col: str,
-                 radius: float) -> DataFrame:
+                 radius: float, carry: list[str] | None = None) -> DataFrame:
     """For each point the nearest line within ``radius`` (ties: lowest line id), with the distance.
 
     Points with no line within the radius are absent.  Cells are twice the
     radius wide and pieces at most one cell long, so each piece lists only a
     few cells; the candidate join is a shuffled equi-join on the cell.
+    ``carry`` names point columns (fixed per point, such as its coordinates)
+    to keep in the result, so callers need not join the points back.
     """
+    carry = carry or []
     cell = 2.0 * radius
     pieces = line_pieces(lines, id_col, line_col, cell)
     grown = explode_cells(
@@ -103,11 +106,12 @@ def nearest_line(points: DataFrame, point_key: str, lines: DataFrame, id_col: st
         F.least("x0", "x1") - radius, F.least("y0", "y1") - radius,
         F.greatest("x0", "x1") + radius, F.greatest("y0", "y1") + radius, cell,
     )
+    kept = [c for c in carry if c not in (point_key, "px", "py")]
     located = points.select(
-        point_key, "px", "py", cell_of(F.col("px"), cell).alias("cx"), cell_of(F.col("py"), cell).alias("cy")
+        point_key, "px", "py", *kept, cell_of(F.col("px"), cell).alias("cx"), cell_of(F.col("py"), cell).alias("cy")
     )
     pairs = located.join(grown, ["cx", "cy"])
     dist = point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    near = pairs.select(point_key, F.col(id_col), dist.alias("distance")).where(F.col("distance") <= radius)
-    best = near.groupBy(point_key).agg(F.min(F.struct("distance", id_col)).alias("b"))
-    return best.select(point_key, F.col("b")[id_col].alias(id_col), F.col("b.distance").alias("distance"))
+    near = pairs.select(point_key, *carry, F.col(id_col), dist.alias("distance")).where(F.col("distance") <= radius)
+    best = near.groupBy(point_key, *carry).agg(F.min(F.struct("distance", id_col)).alias("b"))
+    return best.select(point_key, *carry, F.col("b")[id_col].alias(id_col), F.col("b.distance").alias("distance"))

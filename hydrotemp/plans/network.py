@@ -106,12 +106,14 @@ def match_points_to_reaches(points: DataFrame, reaches: DataFrame, radius: float
     distance to the upstream point (ratio > 1) sits near the upstream end; it
     moves to the reach flowing in there when exactly one does.
     """
-    nearest = nearest_line(points, "site_id", reaches, "seg_id", "Shape", radius)
+    # The point coordinates ride along with the nearest reach, so the points
+    # (built from the state assignment) are read once.
+    nearest = nearest_line(points, "site_id", reaches, "seg_id", "Shape", radius, carry=["px", "py"])
     dirs = reach_direction(reaches).select("seg_id", "up_x", "up_y", "down_x", "down_y")
     inflow = reaches.where(F.col("to_seg") != 0).groupBy(F.col("to_seg").alias("i_seg")).agg(
         F.count(F.lit(1)).alias("n_up"), F.min("seg_id").alias("only_up")
     )
-    m = nearest.join(points, "site_id").join(dirs, "seg_id", "left")
+    m = nearest.join(dirs, "seg_id", "left")
     m = m.join(inflow, m["seg_id"] == inflow["i_seg"], "left")
     up_dist = point_distance(F.col("px"), F.col("py"), F.col("up_x"), F.col("up_y"))
     down_dist = point_distance(F.col("px"), F.col("py"), F.col("down_x"), F.col("down_y"))
@@ -143,15 +145,20 @@ def match_checks(matches: DataFrame) -> DataFrame:
 
 
 def checked_matches(sites: DataFrame, reaches: DataFrame) -> DataFrame:
-    """Matches that fail the job when a site matches twice or a match has no reach."""
+    """Matches that fail the job when a site matches twice or a match has no reach.
+
+    One grouped aggregation per site both counts its matches and keeps the
+    (single) match row, so the matches are read once.
+    """
     m = match_sites(sites, reaches)
-    # Matches per site as a grouped count joined back (not a window over the site).
-    per_site = m.groupBy(F.col("site_id").alias("_c_site")).agg(F.count(F.lit(1)).alias("_c_n"))
-    m = m.join(per_site, m["site_id"].eqNullSafe(per_site["_c_site"])).drop("_c_site")
-    guard = F.assert_true((F.col("_c_n") == 1) & F.col("seg_id_reassign").isNotNull(),
+    others = [c for c in MATCH_COLUMNS if c != "site_id"]
+    per_site = m.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*others)).alias("_m")
+    ).select("site_id", "_n", *[F.col("_m")[c].alias(c) for c in others])
+    guard = F.assert_true((F.col("_n") == 1) & F.col("seg_id_reassign").isNotNull(),
                           F.lit("a site matched twice or a match has a null reach"))
     # The guard is null when the check holds; tying it to an output column keeps it in the plan.
-    return m.withColumn("seg_id_reassign", F.when(guard.isNull(), F.col("seg_id_reassign"))).drop("_c_n")
+    return per_site.withColumn("seg_id_reassign", F.when(guard.isNull(), F.col("seg_id_reassign"))).drop("_n")
 
 
 def clean_site_type(c: Column) -> Column:
@@ -335,7 +342,9 @@ def site_reach_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_reach_crosswalk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir)
-    sites = stream_sites_by_state(raw)
+    # The sites are both the crosswalk rows and the points matched; they are stored once.
+    checkpoint_dir(spark)
+    sites = stream_sites_by_state(raw).checkpoint(eager=True)
     return crosswalk(sites, match_sites(sites, raw.reaches))
 
 

@@ -215,3 +215,16 @@ def test_match_share_by_state_counts_sites(spark, raw):
     for k, (all_ids, hit) in expected.items():
         assert got[k][:2] == (len(all_ids), len(hit))
         assert abs(got[k][2] - len(hit) / len(all_ids)) < 1e-12
+
+
+def test_checked_matches_guard(spark, monkeypatch):
+    schema = ("site_id string, seg_id_orig_match long, seg_id_reassign long, offset double, up_dist double, "
+              "down_dist double, down_up_ratio double")
+    good = [("a", 1, 1, 10.0, 5.0, 7.0, 1.4), ("b", 2, 3, 20.0, 1.0, 4.0, 4.0)]
+    monkeypatch.setattr(network, "match_sites", lambda sites, reaches: spark.createDataFrame(good, schema))
+    got = sorted(tuple(r) for r in network.checked_matches(None, None).collect())
+    assert got == sorted(good)
+    twice = good + [("a", 4, 4, 30.0, None, None, None)]
+    monkeypatch.setattr(network, "match_sites", lambda sites, reaches: spark.createDataFrame(twice, schema))
+    with pytest.raises(Exception):
+        network.checked_matches(None, None).collect()
