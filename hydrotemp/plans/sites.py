@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hydrotemp.functions.geometry import laea_lonlat, laea_xy, project_ring
 from hydrotemp.functions.nulls import paste
 from hydrotemp.operators.spatial import shape_candidates
+from hydrotemp.session import checkpoint_dir
 from hydrotemp.sources.logger import logger_site_id
 from hydrotemp.sources.tables import RawTables
 
@@ -144,7 +145,9 @@ def site_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sites_by_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, data_dir)
-    assigned = state_assignment(stream_sites(site_catalog(raw)), raw.state_shapes).cache()
+    # Stored once in the shared checkpoint folder: the drop count and the result both read it.
+    checkpoint_dir(spark)
+    assigned = state_assignment(stream_sites(site_catalog(raw)), raw.state_shapes).checkpoint(eager=True)
     dropped = assigned.where(F.size("state_ids") == 0).count()
     log.info("stream sites outside every state and buffer: %s", dropped)
     return assigned.select(*SITE_COLUMNS, F.explode("state_ids").alias("state_id"))
