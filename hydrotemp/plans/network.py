@@ -186,6 +186,23 @@ def match_share_by_state(crosswalk_rows: DataFrame) -> DataFrame:
     ).select("state_id", "source", "n_sites", "n_matched", (F.col("n_matched") / F.col("n_sites")).alias("share"))
 
 
+def outlet_site_counts(matches: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Per river system (network outlet): matched sites and the reaches that carry them.
+
+    ``outlets`` is ``reach_outlets`` output; matches on reaches whose walk
+    found no outlet (a cycle) are left out.  An equi-join on the reach id and
+    one grouped aggregation; a river system holding most sites is combined
+    map-side.
+    """
+    systems = outlets.where(F.col("outlet_seg_id").isNotNull()).select(
+        F.col("seg_id").alias("_o_seg"), "outlet_seg_id"
+    )
+    on_system = matches.join(systems, matches["seg_id_reassign"] == systems["_o_seg"])
+    return on_system.groupBy("outlet_seg_id").agg(
+        F.count(F.lit(1)).alias("n_sites"), F.count_distinct("seg_id_reassign").alias("n_reaches")
+    )
+
+
 def reach_site_counts(matches: DataFrame) -> DataFrame:
     return matches.groupBy(F.col("seg_id_reassign").alias("seg_id")).agg(F.count(F.lit(1)).alias("n_sites"))
 
@@ -358,6 +375,10 @@ def site_match_share_by_state_table(spark: SparkSession, data_dir: str) -> DataF
     return match_share_by_state(site_reach_crosswalk_table(spark, data_dir))
 
 
+def outlet_site_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlet_site_counts(_matches(spark, data_dir), reach_outlets(read_table(spark, data_dir, "reaches")))
+
+
 def match_checks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_checks(_matches(spark, data_dir))
 

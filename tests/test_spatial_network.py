@@ -228,3 +228,15 @@ def test_checked_matches_guard(spark, monkeypatch):
     monkeypatch.setattr(network, "match_sites", lambda sites, reaches: spark.createDataFrame(twice, schema))
     with pytest.raises(Exception):
         network.checked_matches(None, None).collect()
+
+
+def test_outlet_site_counts_brute_force(spark):
+    # A small forest: 3 -> 2 -> 1 (outlet), 5 -> 4 (outlet), 7 <-> 8 (a cycle).
+    edges = [(1, 0), (2, 1), (3, 2), (4, 0), (5, 4), (7, 8), (8, 7)]
+    reaches = spark.createDataFrame(edges, "seg_id long, to_seg long")
+    outlets = network.reach_outlets(reaches)
+    matches = spark.createDataFrame(
+        [("a", 3), ("b", 3), ("c", 1), ("d", 5), ("e", 7), ("f", None)], "site_id string, seg_id_reassign long"
+    )
+    got = sorted(tuple(r) for r in network.outlet_site_counts(matches, outlets).collect())
+    assert got == [(1, 3, 2), (4, 1, 1)]
