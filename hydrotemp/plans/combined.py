@@ -227,9 +227,10 @@ def source_overlap(products: SourceDaily) -> DataFrame:
     """Site-days reported by each ordered pair of sources, before any de-duplication.
 
     Each site-day's sources (at most five) are gathered into a small sorted
-    array and its pairs generated in place, so no join ever pairs rows.
+    set (one grouped aggregation that drops repeats map-side) and its pairs
+    generated in place, so no join ever pairs rows.
     """
-    site_days = products.all().select("site_id", "date", "source").distinct()
+    site_days = products.all().select("site_id", "date", "source")
     per_day = site_days.groupBy("site_id", "date").agg(F.array_sort(F.collect_set("source")).alias("s"))
     n = F.size("s")
     pairs = F.flatten(F.transform(
