@@ -169,10 +169,9 @@ def gauge_inventory_summary(inventory: DataFrame) -> DataFrame:
 
 
 def _service_span(inventory: DataFrame, service: str, prefix: str) -> DataFrame:
+    """Earliest begin and latest end per site of one service (repeated rows do not change either)."""
     return (
         inventory.where(F.col("service") == service)
-        .select("site_no", "begin_date", "end_date")
-        .distinct()
         .groupBy("site_no")
         .agg(F.min("begin_date").alias(f"{prefix}_begin"), F.max("end_date").alias(f"{prefix}_end"))
     )
