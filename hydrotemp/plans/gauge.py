@@ -107,14 +107,20 @@ def sensor_coverage(gauge_daily: DataFrame) -> DataFrame:
     One row per (site_no, location_info, source): the days with a daily
     value, the first and last of them, and the days with a mean.  Comparing
     the daily and instantaneous services per location shows which sensor
-    carries the longest record at a site.  A grouped aggregation; a null
-    location (the default sensor) is its own group.
+    carries the longest record at a site.  Two plain grouped aggregations
+    (per day, then per sensor) instead of two distinct counts, which Spark
+    would plan by doubling the rows; a null location (the default sensor)
+    is its own group.
     """
-    return gauge_daily.groupBy("site_no", "location_info", "source").agg(
-        F.count_distinct("Date").alias("n_days"),
+    keys = ["site_no", "location_info", "source"]
+    days = gauge_daily.groupBy(*keys, "Date").agg(
+        F.max(F.col("Mean_temperature").isNotNull()).alias("_has_mean")
+    )
+    return days.groupBy(*keys).agg(
+        F.count("Date").alias("n_days"),
         F.min("Date").alias("first_date"),
         F.max("Date").alias("last_date"),
-        F.count_distinct(F.when(F.col("Mean_temperature").isNotNull(), F.col("Date"))).alias("n_mean_days"),
+        F.count(F.when(F.col("_has_mean") & F.col("Date").isNotNull(), 1)).alias("n_mean_days"),
     )
 
 
