@@ -137,16 +137,19 @@ def pull_window_end(start: F.Column) -> F.Column:
 def results_by_pull_window(results: DataFrame, last_date: str = PULL_LAST_DATE) -> DataFrame:
     """Distinct results and sites per portal pull window, from the results' start dates.
 
-    The window of a result is a column expression of its start year, so this
-    is one grouped aggregation; results before the first window or after the
-    last pull year are left out.
+    The window of a result is a column expression of its start year.
+    ``results`` holds one row per result (``typed_results``), so the results
+    are counted per (window, site) and then summed per window: two plain
+    aggregations instead of two distinct counts over every result.  Results
+    before the first window or after the last pull year are left out.
     """
     last_year = int(last_date[:4])
     year = F.year("start_date")
     start = pull_window_start(year)
     dated = results.where((year <= last_year) & start.isNotNull()).withColumn("_w", start)
-    return dated.groupBy("_w").agg(
-        F.count_distinct("result_id").alias("n_results"), F.count_distinct("site_id").alias("n_sites")
+    per_site = dated.groupBy("_w", "site_id").agg(F.count("result_id").alias("_n"))
+    return per_site.groupBy("_w").agg(
+        F.sum("_n").cast("long").alias("n_results"), F.count("site_id").alias("n_sites")
     ).select(
         F.make_date(F.col("_w"), F.lit(1), F.lit(1)).alias("window_start"),
         F.make_date(pull_window_end(F.col("_w")), F.lit(12), F.lit(31)).alias("window_end"),

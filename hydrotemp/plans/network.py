@@ -177,12 +177,16 @@ def match_share_by_state(crosswalk_rows: DataFrame) -> DataFrame:
     """Per (state_id, source): stream sites, sites matched to a reach, and the matched share.
 
     Counts distinct site ids over crosswalk rows (a site in two states counts
-    in each); one grouped aggregation.
+    in each): per (state, source, site) first, then per (state, source).
     """
-    matched = F.col("seg_id_reassign").isNotNull()
-    return crosswalk_rows.groupBy("state_id", "source").agg(
-        F.count_distinct("site_id").alias("n_sites"),
-        F.count_distinct(F.when(matched, F.col("site_id"))).alias("n_matched"),
+    keys = ["state_id", "source"]
+    per_site = crosswalk_rows.groupBy(*keys, "site_id").agg(
+        F.max(F.col("seg_id_reassign").isNotNull()).alias("_matched")
+    )
+    site = F.col("site_id").isNotNull()
+    return per_site.groupBy(*keys).agg(
+        F.count(F.when(site, 1)).alias("n_sites"),
+        F.count(F.when(site & F.col("_matched"), 1)).alias("n_matched"),
     ).select("state_id", "source", "n_sites", "n_matched", (F.col("n_matched") / F.col("n_sites")).alias("share"))
 
 

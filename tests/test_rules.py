@@ -274,3 +274,19 @@ def test_batch_sites_keeps_one_batch_with_records(spark):
     batches = spark.createDataFrame(rows, "MonitoringLocationIdentifier string, records long, task_id string")
     got = [r.MonitoringLocationIdentifier for r in batch_sites(batches, "20220328_001").collect()]
     assert got == ["a"]
+
+
+def test_flag_summary_brute_force(spark):
+    # Made-up rows: a null site id, a null mean, and combined flags that do not count as exactly 'o'.
+    rows = [("a", 10.0, "o"), ("a", 11.0, None), ("b", 12.0, "P; o"), ("b", None, "o"), ("c", 9.0, "o"),
+            (None, 8.0, "o"), (None, 7.0, None), ("d", 6.0, "ef")]
+    qaqc = spark.createDataFrame(rows, "site_id string, mean_temp_degC double, flag string")
+    got = qaqc_plan.flag_summary(qaqc).first()
+    kept = [r for r in rows if r[1] is not None]
+    flagged = [r for r in kept if r[2] == "o"]
+    sites = {r[0] for r in kept if r[0] is not None}
+    flagged_sites = {r[0] for r in flagged if r[0] is not None}
+    assert got.n_flagged_obs == len(flagged) == 3
+    assert got.pct_flagged_obs == round(100.0 * len(flagged) / len(kept), 1)
+    assert got.n_flagged_sites == len(flagged_sites) == 2
+    assert got.pct_flagged_sites == round(100.0 * len(flagged_sites) / len(sites), 1)
