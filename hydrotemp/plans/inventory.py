@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.nulls import matches, not_in
@@ -205,15 +205,23 @@ def reduce_instant_inventory(inventory: DataFrame) -> DataFrame:
 
 
 def largest_row_per_site(inventory: DataFrame) -> DataFrame:
-    """Per (service, site) the row with most records; null counts never win, ties by begin date then code."""
-    w = Window.partitionBy("service", "site_no").orderBy(
-        F.col("count_nu").desc_nulls_last(), F.col("begin_date").asc(), F.col("stat_cd").asc_nulls_last()
-    )
-    return (
-        inventory.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("service", "site_no", "stat_cd", "begin_date", "end_date", "count_nu")
+    """Per (service, site) the row with most records; null counts never win, ties by begin date then code.
+
+    A grouped ``min`` over a struct that spells the order out (count present,
+    largest count, earliest begin, code present, lowest code, then the end
+    date so full ties are decided too): one aggregation combined map-side.
+    """
+    order = F.struct(
+        F.col("count_nu").isNull().alias("no_count"),
+        (-F.col("count_nu")).alias("neg_count"),
+        F.col("begin_date").alias("begin_date"),
+        F.col("stat_cd").isNull().alias("no_code"),
+        F.col("stat_cd").alias("stat_cd"),
+        F.col("end_date").alias("end_date"),
+        F.col("count_nu").alias("count_nu"),
     )
+    best = inventory.groupBy("service", "site_no").agg(F.min(order).alias("b"))
+    return best.select("service", "site_no", "b.stat_cd", "b.begin_date", "b.end_date", "b.count_nu")
 
 
 def instant_record_estimate(inventory: DataFrame) -> DataFrame:
