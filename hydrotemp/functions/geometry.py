@@ -101,9 +101,12 @@ def segments(line: Column | str, close: bool = False) -> Column:
     n = F.size(line)
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.struct(F.element_at(line, i).alias("a"), F.element_at(line, i + 1).alias("b")),
+        lambda i: F.struct(F.try_element_at(line, i).alias("a"), F.try_element_at(line, i + 1).alias("b")),
     )
-    pairs = F.filter(pairs, lambda s: s["b"].isNotNull())
+    # A line of one vertex is that point: a segment from it to itself.
+    first = F.try_element_at(line, F.lit(1))
+    pairs = F.when(n == 1, F.array(F.struct(first.alias("a"), first.alias("b")))).otherwise(
+        F.filter(pairs, lambda s: s["b"].isNotNull()))
     if close:
         pairs = F.concat(
             pairs,

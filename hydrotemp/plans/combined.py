@@ -135,8 +135,8 @@ def source_rank() -> F.Column:
     return rank
 
 
-def date_window() -> F.Column:
-    upper = F.date_add(F.lit(LAST_PULL_DATE).cast("date"), PULL_GRACE_DAYS)
+def date_window(last_pull: str = LAST_PULL_DATE) -> F.Column:
+    upper = F.date_add(F.lit(last_pull).cast("date"), PULL_GRACE_DAYS)
     return (F.col("date") > F.lit(EARLIEST_DATE).cast("date")) & (F.col("date") < upper)
 
 
@@ -144,7 +144,7 @@ GAUGE_SOURCES = ["nwis_dv", "nwis_uv"]
 YIELDING_SOURCES = ["wqp", "ecosheds"]
 
 
-def combine_daily(products: SourceDaily) -> DataFrame:
+def combine_daily(products: SourceDaily, last_pull: str = LAST_PULL_DATE) -> DataFrame:
     """Drop portal and logger rows on gauge site-days, keep the first of equal rows, bound the dates.
 
     Both rules key on the site-day: a window over (site_id, date) marks the
@@ -152,12 +152,12 @@ def combine_daily(products: SourceDaily) -> DataFrame:
     keep-first aggregation (whose keys start with site_id, date), so the four
     products are shuffled once and each is computed once.
     """
-    return combine_union(products.all())
+    return combine_union(products.all(), last_pull)
 
 
-def combine_union(all_rows: DataFrame) -> DataFrame:
+def combine_union(all_rows: DataFrame, last_pull: str = LAST_PULL_DATE) -> DataFrame:
     """The keep-first and date rules of ``combine_daily`` over the four products already in one frame."""
-    union = all_rows.where(date_window())
+    union = all_rows.where(date_window(last_pull))
     site_day = Window.partitionBy("site_id", "date")
     marked = union.withColumn("_gauge_day", F.max(F.col("source").isin(GAUGE_SOURCES).cast("int")).over(site_day))
     kept = marked.where(~(F.col("source").isin(YIELDING_SOURCES) & (F.col("_gauge_day") == 1))).drop("_gauge_day")
@@ -171,8 +171,9 @@ def combine_union(all_rows: DataFrame) -> DataFrame:
     return best.select(*DEDUPE_KEYS, *[F.col("_best")[c].alias(c) for c in others]).select(*DAILY_COLUMNS)
 
 
-def combined_daily(raw: RawTables) -> DataFrame:
-    return combine_daily(source_products(raw))
+def combined_daily(raw: RawTables, last_pull: str = LAST_PULL_DATE) -> DataFrame:
+    """The combined table; ``last_pull`` is the latest date on which any source was pulled."""
+    return combine_daily(source_products(raw), last_pull)
 
 
 def obs_site_summary(daily: DataFrame) -> DataFrame:
@@ -200,9 +201,13 @@ def product_summary(raw: RawTables) -> DataFrame:
         product = F.when(F.col("source") == source, F.lit(name)).otherwise(product)
     per_product = union.select(product.alias("product"), "site_id")
     combined = combine_union(union).select(F.lit("combined").alias("product"), "site_id")
-    return per_product.unionByName(combined).groupBy("product").agg(
+    counted = per_product.unionByName(combined).groupBy("product").agg(
         F.count(F.lit(1)).alias("n_obs"), distinct_with_null("site_id").alias("n_sites")
     )
+    # A product without rows has its line too.
+    names = F.array(*[F.lit(p) for p in sorted({*PRODUCT_OF_SOURCE.values(), "combined"})])
+    products = union.sparkSession.range(1).select(F.explode(names).alias("product"))
+    return products.join(counted, "product", "left").fillna(0, ["n_obs", "n_sites"])
 
 
 def obs_by_year_source(daily: DataFrame) -> DataFrame:

@@ -157,6 +157,16 @@ def results_by_pull_window(results: DataFrame, last_date: str = PULL_LAST_DATE)
     )
 
 
+def inventory_by_pull_window(windows: DataFrame) -> DataFrame:
+    """Inventory rows, sites and announced records of each pull window; repeated rows count once."""
+    keys = ["startDateLo", "startDateHi"]
+    per_site = windows.distinct().groupBy(*keys, "MonitoringLocationIdentifier").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("resultCount").alias("_records"))
+    return per_site.groupBy(*keys).agg(
+        F.sum("_rows").alias("n_rows"), F.count("MonitoringLocationIdentifier").alias("n_sites"),
+        F.sum("_records").alias("n_records"))
+
+
 # ---------------------------------------------------------------------------
 # Gauge inventory
 
@@ -242,7 +252,7 @@ def gauge_batches(inventory: DataFrame) -> DataFrame:
     batched = balanced_batches(sites, "site_no", "records", BATCH_TARGET_RECORDS, None, group_col="service")
     return batched.select(
         "service", "site_no", "records",
-        F.concat(F.col("service"), F.lit("_"), F.lpad(F.col("batch").cast("string"), 4, "0")).alias("task_id"),
+        F.concat(F.col("service"), F.lit("_"), F.format_string("%04d", F.col("batch"))).alias("task_id"),
     )
 
 
@@ -283,7 +293,19 @@ def state_site_counts_table(spark: SparkSession, data_dir: str, keyword: str = "
 
 def portal_results_by_pull_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from hydrotemp.sources.portal import typed_results
-    return results_by_pull_window(typed_results(read_table(spark, data_dir, "wq_results")))
+    return results_by_pull_window(
+        typed_results(read_table(spark, data_dir, "wq_results"), columns=["site_id", "start_date"]))
+
+
+def portal_inventory_by_pull_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory_by_pull_window(read_table(spark, data_dir, "wq_inventory_windows"))
+
+
+PORTAL_INVENTORY_BY_PULL_WINDOW_SQL = """
+SELECT startDateLo, startDateHi, COUNT(*) AS n_rows, COUNT(DISTINCT MonitoringLocationIdentifier) AS n_sites,
+       CAST(SUM(resultCount) AS BIGINT) AS n_records
+FROM (SELECT DISTINCT * FROM wq_inventory_windows) GROUP BY ALL
+"""
 
 
 def gauge_inventory_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ def site_reach_crosswalk_written(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def logger_daily_temperatures_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the logger daily table; the run logs the rows that each screen dropped."""
+    out = fresh_table_path(spark, "logger_daily")
+    logger.logger_daily_temperatures_job(spark, data_dir, out)
+    return spark.read.parquet(out)
+
+
 def portal_inventory_clean_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.portal_inventory_clean_job(spark, data_dir, fresh_table_path(spark, "portal_inventory"))
 

@@ -252,10 +252,9 @@ def _inputs(spark: SparkSession, data_dir: str, keep_depths: bool = False) -> tu
 
 
 def portal_site_type_filter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    results, inventory = _inputs(spark, data_dir)
-    return stream_results(results, inventory).select(
-        "result_id", "site_id", "start_date", "characteristic", "value", "unit"
-    )
+    needed = ["site_id", "start_date", "characteristic", "value", "unit"]
+    results = typed_results(read_table(spark, data_dir, "wq_results"), columns=needed)
+    return stream_results(results, read_table(spark, data_dir, "wq_inventory")).select("result_id", *needed)
 
 
 def portal_resolved_results_table(spark: SparkSession, data_dir: str) -> DataFrame:

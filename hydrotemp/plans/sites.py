@@ -117,6 +117,19 @@ def sites_outside_states(raw: RawTables) -> DataFrame:
     return assigned.where(F.size("state_ids") == 0).select("site_id", "site_type", "latitude", "longitude", "source")
 
 
+def sites_with_reversed_longitude(raw: RawTables) -> DataFrame:
+    """Stream sites outside every state that get one when their longitude's lost sign is restored.
+
+    One row per site row and state, with the coordinates as delivered and the
+    mended longitude.
+    """
+    outside = state_assignment(stream_sites(site_catalog(raw)), raw.state_shapes).where(F.size("state_ids") == 0)
+    mended = outside.select(*SITE_COLUMNS).withColumn("longitude", -F.col("longitude"))
+    return state_assignment(mended, raw.state_shapes).select(
+        "site_id", "site_type", "latitude", (-F.col("longitude")).alias("longitude"), "source",
+        F.col("longitude").alias("fixed_longitude"), F.explode("state_ids").alias("state_id"))
+
+
 def first_sites(sites: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` site rows by site id (then source), for a quick look at a site list.
 
@@ -157,6 +170,10 @@ def sites_outside_states_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites_outside_states(RawTables.from_dir(spark, data_dir))
 
 
+def sites_with_reversed_longitude_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites_with_reversed_longitude(RawTables.from_dir(spark, data_dir))
+
+
 def project_sites_equal_area_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_sites(site_catalog(RawTables.from_dir(spark, data_dir)))
 

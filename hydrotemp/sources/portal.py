@@ -35,7 +35,8 @@ def parse_decimal(text) -> F.Column:
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
-def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = False) -> DataFrame:
+def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = False,
+                  columns: list[str] | None = None) -> DataFrame:
     """One typed row per distinct result id.
 
     Rows that share a result id are exact copies from overlapping pulls, so
@@ -44,7 +45,9 @@ def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = F
     and, since every column is a grouping key, lets Catalyst push later
     filters and the stream-site semi-join below it, down to the scan.
     ``keep_depths`` carries the four depth value/unit pairs along for the
-    depth-aware daily products.
+    depth-aware daily products.  ``columns`` names the ones a job needs besides
+    the id; copies are equal in all columns, so fewer of them give the same rows
+    and the scan and the shuffle leave the others out.
     """
     cols = [
         F.col("ResultIdentifier").alias("result_id"),
@@ -65,7 +68,8 @@ def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = F
         cols += [F.col(c) for pair in DEPTH_COLUMNS for c in pair]
     if keep_text:
         cols.append(F.col("ResultMeasureValue").alias("value_text"))
-    return raw.select(*cols).distinct()
+    typed = raw.select(*cols)
+    return (typed.select("result_id", *columns) if columns else typed).distinct()
 
 
 def unparsed_value_count(raw: DataFrame) -> F.Column:

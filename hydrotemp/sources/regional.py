@@ -24,15 +24,16 @@ REGIONAL_COLUMNS = [
 def coalesce_aliases(df: DataFrame, target: str, aliases: list[str]) -> DataFrame:
     """Merge columns that are spellings of ``target`` into it (first non-null wins).
 
-    Matching is exact on the names present in the frame, so differently
-    spelled columns merge; a frame carries at most one case-variant.
+    Spark does not tell names apart by letter case, so the columns are taken
+    by their position; a frame may carry several spellings.
     """
-    present = [a for a in aliases if a in df.columns]
+    present = [i for i, c in enumerate(df.columns) if c in aliases]
     if not present:
         return df.withColumn(target, F.lit(None).cast("long" if target.endswith("_ID") else "double"))
-    merged = F.coalesce(*[F.col(f"`{a}`") for a in present]) if len(present) > 1 else F.col(f"`{present[0]}`")
-    others = [c for c in df.columns if c not in present]
-    return df.select(*others, merged.alias(target))
+    placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    merged = F.coalesce(*[F.col(f"c{i}") for i in present])
+    others = [F.col(f"c{i}").alias(c) for i, c in enumerate(df.columns) if i not in present]
+    return placed.select(*others, merged.alias(target))
 
 
 def typed_regional_daily(daily: DataFrame) -> DataFrame:

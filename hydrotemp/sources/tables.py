@@ -42,6 +42,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ResolvedMonitoringLocationTypeName", S), ("StateName", S), ("CountyName", S),
         ("HUCEightDigitCode", S), ("latitude", D), ("longitude", D), ("resultCount", L),
     ),
+    "wq_inventory_windows": _schema(
+        ("startDateLo", DT), ("startDateHi", DT), ("MonitoringLocationIdentifier", S),
+        ("OrganizationIdentifier", S),
+        ("ResolvedMonitoringLocationTypeName", S), ("StateName", S), ("CountyName", S),
+        ("HUCEightDigitCode", S), ("latitude", D), ("longitude", D), ("resultCount", L),
+    ),
     "gauge_inventory": _schema(
         ("site_no", S), ("service", S), ("agency_cd", S), ("station_nm", S), ("site_tp_cd", S),
         ("dec_lat_va", D), ("dec_long_va", D), ("huc_cd", S), ("loc_web_ds", S), ("parm_cd", S),
@@ -77,16 +83,23 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The daily gauge table is wide and its sensor columns vary by file, so it is
-# read with the schema the file carries and its columns are found by name.
-OPEN_SCHEMA_TABLES = {"gauge_daily_wide"}
+# The gauge tables are wide and their sensor columns vary by file, so they are
+# read with the merged schema of all files and their columns are found by name.
+OPEN_SCHEMA_TABLES = {"gauge_daily_wide", "gauge_instant"}
+
+
+def merged_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """Columns of all files below ``path``; those declared for table ``name`` keep their declared type."""
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields} if name in SCHEMAS else {}
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    return T.StructType([T.StructField(f.name, declared.get(f.name, f.dataType)) for f in found.fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; declared schema unless its columns are open-ended."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if name in OPEN_SCHEMA_TABLES:
-        return spark.read.parquet(path)
+        return spark.read.schema(merged_schema(spark, path, name)).parquet(path)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -1,19 +1,17 @@
 """Structured Streaming jobs over arriving instantaneous gauge readings.
 
-``run_instant_daily`` keeps per-day, per-sensor statistics in Spark's state
-store: readings are grouped into 1-day event-time windows (UTC) under a
-watermark that allows readings to arrive up to ``late_days`` late.  Each
-micro-batch writes the days it changed into its own folder
-(``batch_id=N``), replacing that folder if the batch is replayed after a
-failure, so a restart from the checkpoint never double counts; a day stops
-changing once the watermark passes its end and its state is dropped.
-``daily_table`` reads the latest version of every day.
-
 ``run_instant_dedupe`` lands readings without repeats: each micro-batch is
-de-duplicated on (site_no, dateTime), anti-joined against the readings
-already landed, and written to its own ``batch_id=N`` folder, split by the
-month of the reading.  Late readings
-are still written, and a replayed batch replaces its own folder.
+de-duplicated on (site_no, dateTime), anti-joined against the readings already
+landed in the same months, and written to its own ``batch_id=N`` folder.
+
+``run_instant_daily`` lands readings the same way and then recomputes the days
+that the micro-batch touched from all readings landed so far.  A reading may
+therefore arrive at any time, however late, and no state grows with the open
+days.  ``daily_table`` reads the latest version of every day.
+
+A batch that is replayed after a failure replaces its own folders, so a restart
+from the checkpoint never counts a reading twice.  Sensor columns are found in
+the arriving files each time a job starts.
 """
 
 from __future__ import annotations
@@ -23,133 +21,96 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hydrotemp.functions.dates import utc_date
-from hydrotemp.sources.gauge import melt_instant
-from hydrotemp.sources.tables import SCHEMAS
+from hydrotemp.plans.gauge import daily_from_instant
+from hydrotemp.sources.tables import merged_schema
 
 DAY_KEYS = ["site_no", "Date", "location_info"]
 DAILY_COLUMNS = ["site_no", "Date", "location_info", "Mean_temperature", "Min_temperature", "Max_temperature",
                  "n_obs", "cd"]
-READING_COLUMNS = ["site_no", "dateTime", "Wtemp_Inst", "Wtemp_Inst_cd", "Pier_Wtemp_Inst", "Pier_Wtemp_Inst_cd"]
+LANDING_COLUMNS = ["agency_cd", "tz_cd", "batch_id", "obs_month"]
 
 
 def read_reading_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Arriving reading files (Parquet, gauge_instant schema) as a stream."""
+    """Arriving reading files (Parquet) as a stream, with every sensor column that they have."""
     return (
-        spark.readStream.schema(SCHEMAS["gauge_instant"])
+        spark.readStream.schema(merged_schema(spark, source_dir, "gauge_instant"))
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
 
 
-# Spark's event-time watermark starts at the epoch, so a reading dated before
-# 1970 would count as late in the first micro-batch.  Windows and the
-# watermark therefore run on the event time shifted forward by a whole number
-# of days (keeping UTC day boundaries), and dates are shifted back after.
-EVENT_SHIFT_DAYS = 100_000
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def shifted_event_time(ts: F.Column) -> F.Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(EVENT_SHIFT_DAYS * _MICROS_PER_DAY))
-
-
-def unshifted_date(window_start: F.Column) -> F.Column:
-    day = F.floor(F.unix_micros(window_start) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(day - F.lit(EVENT_SHIFT_DAYS))
-
-
-def daily_state(readings: DataFrame, late_days: int = 10) -> DataFrame:
-    """Streaming aggregation: per (site, UTC day, sensor) the set of distinct readings.
-
-    A repeated reading is an exact copy, so the set holds it once.  The set of
-    one day and sensor is bounded by the readings of a day.
-    """
-    long = melt_instant(readings).withColumn("event_time", shifted_event_time(F.col("dateTime")))
-    long = long.withWatermark("event_time", f"{late_days} days")
-    return long.groupBy(
-        "site_no", F.window("event_time", "1 day").alias("day"), "location_info"
-    ).agg(F.collect_set(F.struct("dateTime", "temperature", "cd")).alias("readings"))
-
-
-def summarise_days(state: DataFrame) -> DataFrame:
-    """Daily statistics from the reading sets; days without a non-null value are left out."""
-    values = F.array_sort(F.transform(F.filter("readings", lambda r: r["temperature"].isNotNull()),
-                                      lambda r: r["temperature"]))
-    n_values = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    codes = F.array_distinct(F.transform(F.array_sort("readings"), lambda r: r["cd"]))
-    return state.where(n_values > 0).select(
-        "site_no",
-        unshifted_date(F.col("day.start")).alias("Date"),
-        "location_info",
-        (total / n_values).alias("Mean_temperature"),
-        F.array_min(values).alias("Min_temperature"),
-        F.array_max(values).alias("Max_temperature"),
-        F.size("readings").cast("long").alias("n_obs"),
-        F.nullif(F.array_join(codes, "; "), F.lit("")).alias("cd"),
+def _landed(spark: SparkSession, table_dir: str, before: int, months: list[str]) -> DataFrame | None:
+    """Readings of batches before ``before`` in the given months; only those months' folders are read."""
+    try:
+        table = spark.read.option("mergeSchema", True).parquet(table_dir)
+    except AnalysisException:
+        return None
+    return table.where((F.col("batch_id") < before) & F.col("obs_month").cast("string").isin(months))
+
+
+def land_readings(batch: DataFrame, batch_id: int, table_dir: str) -> tuple[DataFrame, list[str]]:
+    """Write the batch's new readings, each (site_no, dateTime) once; returns them and their months."""
+    spark = batch.sparkSession
+    path = f"{table_dir}/batch_id={batch_id}"
+    fresh = batch.dropDuplicates(["site_no", "dateTime"]).withColumn(
+        "obs_month", F.date_format(utc_date("dateTime"), "'m'yyyy-MM"))
+    # A list of months is bounded by the calendar, not by the readings.
+    months = [r[0] for r in fresh.select("obs_month").distinct().collect()]
+    earlier = _landed(spark, table_dir, batch_id, months) if batch_id > 0 else None
+    if earlier is not None:
+        fresh = fresh.join(earlier.select("site_no", "dateTime"), ["site_no", "dateTime"], "left_anti")
+    fresh.write.mode("overwrite").partitionBy("obs_month").parquet(path)
+    if not months:
+        return batch.limit(0), months
+    return spark.read.schema(fresh.schema).parquet(path), months
+
+
+def _run(stream: DataFrame, write_batch, checkpoint_location: str) -> None:
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_location)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
 
 
 def run_instant_daily(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
-                      late_days: int = 10, files_per_trigger: int = 1) -> None:
+                      files_per_trigger: int = 1) -> None:
     """Process every reading file that has arrived, then stop (restartable from the checkpoint)."""
-    state = daily_state(read_reading_stream(spark, source_dir, files_per_trigger), late_days)
+    readings_dir, days_dir = f"{table_dir}/readings", f"{table_dir}/days"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarise_days(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        fresh, months = land_readings(batch, batch_id, readings_dir)
+        days = fresh.select("site_no", utc_date("dateTime").alias("_day")).distinct()
+        known = _landed(batch.sparkSession, readings_dir, batch_id + 1, months)
+        if known is None:
+            return
+        known = known.withColumn("_day", utc_date("dateTime")).join(days, ["site_no", "_day"], "left_semi")
+        daily_from_instant(known.drop("_day", "batch_id", "obs_month")).write.mode("overwrite").parquet(
+            f"{days_dir}/batch_id={batch_id}")
 
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(read_reading_stream(spark, source_dir, files_per_trigger), write_batch, checkpoint_location)
 
 
 def daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest version of every (site, day, sensor) written by ``run_instant_daily``."""
-    versions = spark.read.parquet(table_dir)
+    versions = spark.read.parquet(f"{table_dir}/days")
     latest = versions.groupBy(*DAY_KEYS).agg(
         F.max(F.struct("batch_id", *[c for c in DAILY_COLUMNS if c not in DAY_KEYS])).alias("v")
     )
     return latest.select(*DAY_KEYS, *[F.col("v")[c].alias(c) for c in DAILY_COLUMNS if c not in DAY_KEYS])
 
 
-def _landed(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-
-
 def run_instant_dedupe(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
                        files_per_trigger: int = 1) -> None:
     """Append arriving readings to a table, each (site_no, dateTime) once; stops when caught up."""
-    stream = read_reading_stream(spark, source_dir, files_per_trigger)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*READING_COLUMNS).dropDuplicates(["site_no", "dateTime"]).withColumn(
-            "obs_month", F.date_format(utc_date("dateTime"), "yyyy-MM")
-        )
-        # The first batch has no earlier batches to check against.
-        landed = _landed(batch.sparkSession, table_dir) if batch_id > 0 else None
-        if landed is not None:
-            # Only earlier batches count: a replayed batch must not see its own first attempt.  The month
-            # is part of the join key so the scan of landed readings can be pruned to the batch's months.
-            earlier = landed.where(F.col("batch_id") < batch_id).select("site_no", "dateTime", "obs_month")
-            fresh = fresh.join(earlier, ["site_no", "dateTime", "obs_month"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("obs_month").parquet(f"{table_dir}/batch_id={batch_id}")
+        land_readings(batch, batch_id, table_dir)
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(read_reading_stream(spark, source_dir, files_per_trigger), write_batch, checkpoint_location)
 
 
 def dedupe_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*READING_COLUMNS)
+    """The landed readings: site, time, and every sensor's value and code."""
+    return spark.read.option("mergeSchema", True).parquet(table_dir).drop(*LANDING_COLUMNS)

@@ -18,7 +18,7 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 TABLES = [
-    "wq_results", "wq_inventory", "gauge_inventory", "gauge_daily_wide", "gauge_instant", "logger_locations",
+    "wq_results", "wq_inventory", "wq_inventory_windows", "gauge_inventory", "gauge_daily_wide", "gauge_instant", "logger_locations",
     "logger_series", "logger_values", "regional_sites", "regional_daily", "reaches", "state_shapes",
 ]
 
@@ -34,6 +34,8 @@ def data_root() -> Path:
 def spark():
     from pyspark.sql import SparkSession
 
+    # Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(ROOT), os.environ.get("PYTHONPATH", "")])
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")

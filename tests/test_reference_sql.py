@@ -40,6 +40,8 @@ CASES = {
     "cleaning_drop_report": (landing.cleaning_drop_report_table, landing.CLEANING_DROP_REPORT_SQL),
     "portal_results_by_pull_window": (inventory.portal_results_by_pull_window_table,
                                       inventory.PORTAL_RESULTS_BY_PULL_WINDOW_SQL),
+    "portal_inventory_by_pull_window": (inventory.portal_inventory_by_pull_window_table,
+                                        inventory.PORTAL_INVENTORY_BY_PULL_WINDOW_SQL),
     "gauge_sensor_coverage": (gauge.gauge_sensor_coverage_table, gauge.GAUGE_SENSOR_COVERAGE_SQL),
 }
 
