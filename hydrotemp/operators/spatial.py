@@ -39,24 +39,32 @@ def explode_cells(df: DataFrame, xmin: Column, ymin: Column, xmax: Column, ymax:
 # Points in polygons, with buffers around the polygons
 
 
-def shape_candidates(points: DataFrame, shapes: DataFrame, cell: float, max_shape_cells: int = 2_000_000) -> DataFrame:
+def shape_candidates(points: DataFrame, shapes: DataFrame, cell: float, max_shape_cells: int = 1_000_000,
+                     max_vertices: int = 4_000_000) -> DataFrame:
     """Pairs (point, shape) whose cells coincide, with containment and boundary distance.
 
     ``points`` needs ``px``, ``py``; ``shapes`` needs ``ring`` (projected) and
     ``buffer`` (metres, how far outside the shape a point may still be
     assigned).  The shape-cell list depends only on the shapes and the cell
-    size, and is broadcast after its size is checked.  Points with no
-    candidate keep one row with null shape columns.
+    size, and is broadcast after its size is checked.  It names each outline by
+    a hash; the outlines themselves, however many vertices they have, are sent
+    once each, after a check of their vertices.  Points with no candidate keep
+    one row with null shape columns.
     """
     xmin, ymin, xmax, ymax = line_bbox("ring")
     b = F.coalesce(F.col("buffer"), F.lit(0.0))
-    cells = explode_cells(shapes, xmin - b, ymin - b, xmax + b, ymax + b, cell)
+    named = shapes.withColumn("outline", F.xxhash64("ring"))
+    cells = explode_cells(named, xmin - b, ymin - b, xmax + b, ymax + b, cell).drop("ring")
     cells = broadcast_if_small(cells, max_shape_cells)
+    outlines = named.where(F.col("ring").isNotNull()).select("outline", "ring").dropDuplicates(["outline"])
+    vertices = outlines.agg(F.coalesce(F.sum(F.size("ring")), F.lit(0))).first()[0]
+    if vertices <= max_vertices:
+        outlines = F.broadcast(outlines)
     located = points.withColumn("cx", cell_of(F.col("px"), cell)).withColumn("cy", cell_of(F.col("py"), cell))
-    pairs = located.join(cells, ["cx", "cy"], "left")
+    pairs = located.join(cells, ["cx", "cy"], "left").join(outlines, "outline", "left")
     inside = F.when(F.col("ring").isNotNull(), ring_contains(F.col("px"), F.col("py"), F.col("ring")))
     dist = F.when(F.col("ring").isNotNull(), point_line_distance(F.col("px"), F.col("py"), F.col("ring"), close=True))
-    return pairs.withColumn("inside", inside).withColumn("distance", dist).drop("cx", "cy", "ring")
+    return pairs.withColumn("inside", inside).withColumn("distance", dist).drop("cx", "cy", "outline", "ring")
 
 
 # ---------------------------------------------------------------------------
