@@ -57,7 +57,9 @@ def reach_direction(reaches: DataFrame) -> DataFrame:
     )
     down = reaches.select(F.col("seg_id").alias("d_seg"), F.col("Shape").alias("d_shape"))
     with_down = r.join(down, r["to_seg"] == down["d_seg"], "left")
-    ends = r.select(F.col("seg_id").alias("e_seg"), "p0", "p1")
+    # Only reaches without a downstream one need the shapes of those flowing in.
+    drawn = reaches.where(F.col("Shape").isNotNull()).select(F.col("seg_id").alias("next_seg"))
+    ends = r.join(drawn, r["to_seg"] == drawn["next_seg"], "left_anti").select(F.col("seg_id").alias("e_seg"), "p0", "p1")
     inflow = reaches.where(F.col("to_seg") != 0).select(F.col("to_seg").alias("parent"), F.col("Shape").alias("u_shape"))
     up = ends.join(inflow, ends["e_seg"] == inflow["parent"]).groupBy("e_seg").agg(
         F.min(point_vertex_distance(F.col("p0.x"), F.col("p0.y"), F.col("u_shape"))).alias("u0"),
