@@ -59,6 +59,13 @@ def logger_daily_temperatures_written(spark: SparkSession, data_dir: str) -> Dat
     return spark.read.parquet(out)
 
 
+def portal_resolved_results_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the resolved portal results; the run logs the rows and site-days that each rule dropped."""
+    out = fresh_table_path(spark, "portal_resolved")
+    portal.portal_resolved_results_job(spark, data_dir, out)
+    return spark.read.parquet(out)
+
+
 def portal_inventory_clean_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.portal_inventory_clean_job(spark, data_dir, fresh_table_path(spark, "portal_inventory"))
 

@@ -19,7 +19,9 @@ grouped aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.dates import collected_date, collected_time
@@ -28,8 +30,11 @@ from hydrotemp.functions.nulls import (
 )
 from hydrotemp.functions.temperature import HIGH_LIMIT_C, LOW_LIMIT_C, f_to_c
 from hydrotemp.sources.portal import DEPTH_COLUMNS, typed_results
+from hydrotemp.sources.sinks import write_table
 from hydrotemp.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Inventory site types whose results are kept.
 PORTAL_SITE_TYPES = ["Stream", "Spring"]
 # Characteristic of sample rows that are not a temperature reading.
@@ -47,6 +52,7 @@ COLLECTED_MARK = "Collected"
 SOURCE = "wqp"
 
 SAME_DAY, STAT_RANGE, COLLECTED, OTHER_RANGE = "same_day", "stat_range", "collected", "other_range"
+SCREENED_OUT = "screened_out"
 
 RESOLVED_COLUMNS = ["result_id", "site_id", "date", "time", "media", "value", "unit", "stat_code", "value_type", "comment"]
 DEPTH_VALUE_COLUMNS = [v for v, _ in DEPTH_COLUMNS]
@@ -88,19 +94,24 @@ def date_case() -> F.Column:
     )
 
 
-def with_date_case(screened: DataFrame) -> DataFrame:
+def screen_or_date_case() -> Column:
+    """As ``date_case``, for rows not yet screened: those that the screen drops are tagged as such."""
+    return F.when(~screen_passes(), F.lit(SCREENED_OUT)).otherwise(date_case())
+
+
+def with_date_case(rows: DataFrame, case: Column | None = None) -> DataFrame:
     """Tag rows with their date rule; ranged rows without a usable comment get their site-day size.
 
     Only site-days with two or more such rows change anything (a single one
     is kept), so the grouped count keeps just those conflict days and is
     attached with one left join on the null-safe site-day; a ranged row
     without a match is alone on its site-day.  A busy site-day is counted
-    map-side rather than gathered into one task as a window would, the
-    results are not split into branches that each scan them again, and the
-    joined side holds only the rare conflict days, which adaptive execution
-    broadcasts when their measured size is small.
+    map-side rather than gathered into one task as a window would.  That count
+    is a second read of the ranged rows; the joined side holds only the rare
+    conflict days, which adaptive execution broadcasts when their measured size
+    is small.
     """
-    tagged = screened.withColumn("date_case", date_case())
+    tagged = rows.withColumn("date_case", date_case() if case is None else case)
     others = tagged.where(F.col("date_case") == OTHER_RANGE)
     conflicts = (
         others.groupBy(F.col("site_id").alias("_sd_site"), F.col("start_date").alias("_sd_date"))
@@ -112,17 +123,21 @@ def with_date_case(screened: DataFrame) -> DataFrame:
         & tagged["site_id"].eqNullSafe(conflicts["_sd_site"])
         & tagged["start_date"].eqNullSafe(conflicts["_sd_date"])
     )
-    rows = F.when(F.col("date_case") == OTHER_RANGE, F.coalesce(F.col("_sd_rows"), F.lit(1).cast("long")))
+    size = F.when(F.col("date_case") == OTHER_RANGE, F.coalesce(F.col("_sd_rows"), F.lit(1).cast("long")))
     return (
         tagged.join(conflicts, same_day, "left")
-        .withColumn("site_day_rows", rows)
+        .withColumn("site_day_rows", size)
         .drop("_sd_site", "_sd_date", "_sd_rows")
     )
 
 
 def resolve_date_ranges(screened: DataFrame) -> DataFrame:
     """Apply the start/end date rule and set the observation date and time."""
-    tagged = with_date_case(screened)
+    return dated_rows(with_date_case(screened))
+
+
+def dated_rows(tagged: DataFrame) -> DataFrame:
+    """The rows of ``with_date_case`` that the date rule keeps, with their date and time."""
     kept = tagged.where(
         (F.col("date_case") == SAME_DAY)
         | (F.col("date_case") == COLLECTED)
@@ -151,22 +166,27 @@ def conflict_days(results: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
+def drop_measures() -> list[Column]:
+    """Aggregates over rows tagged with ``screen_or_date_case``: what enters and leaves the screen and the date rule."""
+    case, n = F.col("date_case"), F.col("site_day_rows")
+    conflict = (case == OTHER_RANGE) & (n > 1)
+    return [
+        F.count(F.lit(1)).alias("screen_before"),
+        F.count(F.when(case == SCREENED_OUT, 1)).alias("screen_dropped"),
+        F.count(F.when(case != SCREENED_OUT, 1)).alias("dates_before"),
+        F.count(F.when((case == STAT_RANGE) | conflict, 1)).alias("dates_dropped"),
+        # Each of a site-day's n rows counts as 1/n of it.
+        F.round(F.coalesce(F.sum(F.when(conflict, 1 / n)), F.lit(0.0))).cast("long").alias("conflict_site_days"),
+    ]
+
+
 def drop_counts(results: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows entering and leaving the screen and the date rule, in one aggregation."""
-    site_rows = stream_results(results, inventory)
-    tagged = site_rows.withColumn("passes", screen_passes())
-    screened = tagged.where("passes").drop("passes")
-    dated = with_date_case(screened)
-    dropped_by_date = (F.col("date_case") == STAT_RANGE) | (
-        (F.col("date_case") == OTHER_RANGE) & (F.col("site_day_rows") > 1)
-    )
-    screen = tagged.agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count(F.when(~F.col("passes"), 1)).alias("rows_dropped")
-    ).select(F.lit("portal_value_type_statcode").alias("rule"), "rows_before", "rows_dropped")
-    dates = dated.agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count(F.when(dropped_by_date, 1)).alias("rows_dropped")
-    ).select(F.lit("portal_mismatched_dates").alias("rule"), "rows_before", "rows_dropped")
-    return screen.unionByName(dates)
+    counts = with_date_case(stream_results(results, inventory), screen_or_date_case()).agg(*drop_measures())
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"{c}_before").alias("rows_before"), F.col(f"{c}_dropped").alias("rows_dropped"))
+        for rule, c in (("portal_value_type_statcode", "screen"), ("portal_mismatched_dates", "dates"))
+    ])).alias("r")).select("r.*")
 
 
 def temperature_rows(resolved: DataFrame) -> DataFrame:
@@ -257,9 +277,16 @@ def portal_site_type_filter_table(spark: SparkSession, data_dir: str) -> DataFra
     return stream_results(results, read_table(spark, data_dir, "wq_inventory")).select("result_id", *needed)
 
 
-def portal_resolved_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    results, inventory = _inputs(spark, data_dir)
-    return resolved_results(results, inventory).select(*RESOLVED_COLUMNS)
+def portal_resolved_results_job(spark: SparkSession, data_dir: str, out_path: str) -> dict:
+    """Write the resolved results and report the rows and site-days that each rule dropped."""
+    obs = Observation("portal_rules")
+    tagged = with_date_case(stream_results(*_inputs(spark, data_dir)), screen_or_date_case())
+    write_table(dated_rows(tagged.observe(obs, *drop_measures())).select(*RESOLVED_COLUMNS), out_path)
+    report = obs.get
+    log.info("portal results: %s of %s rows dropped by value type or statistic code; %s of %s by mismatched dates, "
+             "with %s site-days in conflict", report["screen_dropped"], report["screen_before"], report["dates_dropped"],
+             report["dates_before"], report["conflict_site_days"])
+    return report
 
 
 def portal_daily_temperatures_table(spark: SparkSession, data_dir: str) -> DataFrame:

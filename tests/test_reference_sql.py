@@ -24,7 +24,7 @@ CASES = {
     "regional_daily_temperatures": (regional.regional_daily_temperatures_table, regional.REGIONAL_DAILY_TEMPERATURES_SQL),
     "ingest_portal_results": (landing.ingest_portal_results_table, portal.INGEST_PORTAL_RESULTS_SQL),
     "portal_site_type_filter": (portal.portal_site_type_filter_table, portal.PORTAL_SITE_TYPE_FILTER_SQL),
-    "portal_resolved_results": (portal.portal_resolved_results_table, portal.PORTAL_RESOLVED_RESULTS_SQL),
+    "portal_resolved_results": (landing.portal_resolved_results_written, portal.PORTAL_RESOLVED_RESULTS_SQL),
     "conflict_days": (portal.conflict_days_table, portal.CONFLICT_DAYS_SQL),
     "portal_daily_temperatures": (portal.portal_daily_temperatures_table, portal.PORTAL_DAILY_TEMPERATURES_SQL),
     "portal_daily_depths": (portal.portal_daily_depths_table, portal.PORTAL_DAILY_DEPTHS_SQL),
