@@ -121,6 +121,24 @@ def drop_counts(values: DataFrame) -> DataFrame:
     ).select("r.*")
 
 
+def series_catalog(values: DataFrame, series: DataFrame, locations: DataFrame) -> DataFrame:
+    """What each logger series measures, where, on how many days and from when to when.
+
+    One row per row of ``series``, air temperature and unreviewed ones included.
+    A series without values has no days and null dates; one without a known
+    location gets the site id ``NA-NA``.
+    """
+    days = values.groupBy("series_id").agg(
+        F.count_distinct("date").alias("n_days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    places = locations.groupBy("location_id").agg(F.min(F.struct("agency_name", "location_name")).alias("place"))
+    found = series.join(days, "series_id", "left").join(places, "location_id", "left")
+    return found.select(
+        "series_id", "location_id", "variable_id", "depth_category", "reviewed",
+        logger_site_id(F.col("place.agency_name"), F.col("place.location_name")).alias("site_id"),
+        F.coalesce("n_days", F.lit(0)).alias("n_days"), "first_date", "last_date",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Table jobs.
 
