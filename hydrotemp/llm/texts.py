@@ -121,21 +121,24 @@ def hash_share(id_col: str, seed: int) -> Column:
 def class_sample(rows: DataFrame, id_col: str, class_col: str, per_class: int, seed: int = 7) -> DataFrame:
     """About ``per_class`` rows of each class, chosen by a hash of the id; smaller classes whole.
 
+    ``weight`` says how many rows of its class each chosen row stands for.
     Needs one count per class on the driver, which the number of classes bounds.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(class_col).count().collect() if r[0] is not None}
     if not counts:
-        return rows.limit(0)
-    chosen = F.lit(False)
+        return rows.limit(0).withColumn("weight", F.lit(1.0))
+    chosen, weight = F.lit(False), F.lit(1.0)
     for value, n in counts.items():
-        chosen = chosen | ((F.col(class_col) == F.lit(value)) & (hash_share(id_col, seed) < min(1.0, per_class / n)))
-    return rows.where(chosen)
+        same = F.col(class_col) == F.lit(value)
+        chosen = chosen | (same & (hash_share(id_col, seed) < min(1.0, per_class / n)))
+        weight = F.when(same, F.lit(max(1.0, n / per_class))).otherwise(weight)
+    return rows.where(chosen).withColumn("weight", weight)
 
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """A bounded sample of labelled texts: ``id``, ``label`` (0 or 1) and the whole ``text``.
+    """A bounded sample of labelled texts: ``id``, ``label`` (0 or 1), ``weight`` and the whole ``text``.
 
     The labels are sampled first.  The sample has about twice ``per_class`` rows,
     so it is broadcast and the texts of the other documents do not move.
@@ -146,4 +149,4 @@ def labelled_texts(
     )
     chosen = class_sample(known, "id", "label", per_class)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return stored(texts.join(F.broadcast(chosen), "id").select("id", "label", "text"), "labelled_sample")
+    return stored(texts.join(F.broadcast(chosen), "id").select("id", "label", "weight", "text"), "labelled_sample")

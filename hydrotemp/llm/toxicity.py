@@ -7,7 +7,9 @@ weight of each term in each block.  Summed over a text's terms, these give an
 upper bound on the cosine of every example in a block, so blocks that cannot
 hold one of the nearest examples are passed over and the search stays exact.
 The nearest examples vote with their cosine as weight; the votes are calibrated
-on the examples themselves, each scored without its own vote.
+on the examples themselves, each scored without its own vote.  There every
+example counts for all rows of its label that it stands for, so a score is the
+toxic share among such texts of the whole table, however the labels were sampled.
 """
 
 from __future__ import annotations
@@ -178,8 +180,17 @@ def choose_terms(
     return [(r["term"], r["n0"] + r["n1"]) for r in ranked.collect()]
 
 
-def build_index(vocabulary: list[tuple[str, int]], texts: int, examples: list[tuple[int, int, dict[int, int]]]) -> ExampleIndex:
-    """Index examples (id, label, counts of the text's terms) and calibrate the votes on them."""
+def build_index(
+    vocabulary: list[tuple[str, int]], texts: int, examples: list[tuple[int, int, dict[int, int]]],
+    stands_for: tuple[float, float] = (1.0, 1.0),
+) -> ExampleIndex:
+    """Index examples (id, label, counts of the text's terms) and calibrate the votes on them.
+
+    ``stands_for`` has the table's rows per example, for clean and for toxic ones.
+    """
+    def toxic_share(toxic: np.ndarray | float, clean: np.ndarray | float) -> np.ndarray | float:
+        return toxic * stands_for[1] / (toxic * stands_for[1] + clean * stands_for[0])
+
     names = {t: i for i, (t, _) in enumerate(vocabulary)}
     idf = np.array([math.log((1 + texts) / (1 + n)) + 1 for _, n in vocabulary])
     examples = sorted(examples, key=lambda e: e[0])
@@ -202,14 +213,14 @@ def build_index(vocabulary: list[tuple[str, int]], texts: int, examples: list[tu
         np.maximum.at(index.peaks[k], p // BLOCK, w)
     empty = [e[1] for e in examples if not e[2]]
     index.base = sum(e[1] for e in examples) / max(len(examples), 1)
-    index.empty_score = (sum(empty) + index.base) / (len(empty) + 1)
+    index.empty_score = toxic_share(sum(empty) + index.base, len(empty) - sum(empty) + 1 - index.base) if examples else 0.0
     # Each example's vote without itself, against its label: the observed rate in steps that never fall.
     votes = np.array([index.vote(*index.nearest(t, w, without=i)) for i, (t, w) in enumerate(vectors)])
     if len(votes):
         cuts = np.linspace(0, 1, 11)[1:-1]
         bins = np.searchsorted(cuts, votes, side="right")
         middle = (np.arange(10) + 0.5) / 10
-        rates = (np.bincount(bins, labels, 10) + middle) / (np.bincount(bins, minlength=10) + 1)
+        rates = toxic_share(np.bincount(bins, labels, 10) + middle, np.bincount(bins, 1 - labels, 10) + 1 - middle)
         index.cuts, index.rates = cuts, np.maximum.accumulate(rates)
     return index
 
@@ -229,9 +240,10 @@ def train(
         counts = [finder.counts(x.as_py()) for x in texts]
         return {"terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]}
 
-    rows = map_texts(sample, "text", ["id", "label"], found, fields).collect()
+    rows = map_texts(sample, "text", ["id", "label", "weight"], found, fields).collect()
     examples = [(r.row.id, r.row.label, dict(zip(r.result.terms, r.result.counts, strict=True))) for r in rows]
-    return build_index(vocabulary, len(rows), examples)
+    weights = {r.row.label: r.row.weight for r in rows}
+    return build_index(vocabulary, len(rows), examples, (weights.get(0, 1.0), weights.get(1, 1.0)))
 
 
 def score(docs: DataFrame, index: ExampleIndex, keep: list[str], text_col: str = "text") -> DataFrame:

@@ -60,6 +60,17 @@ def test_toxicity_finds_made_up_insults(spark):
     assert by_id[902].evidence and by_id[900].evidence == []
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
+    # An invented word; one in five texts that hold it is toxic, whatever share of the clean ones is sampled.
+    rows = [(i, sentence("en", i) + (f" {chr(97 + i // 20 % 26)}{chr(97 + i // 520)} blorgh" if i % 20 == 0 else ""),
+             int(i % 100 == 0)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    asked = table.where("doc_id = 20")
+    for per_class in (4000, 300):
+        index = toxicity.train(table, table, "label", per_class=per_class)
+        assert 0.1 < toxicity.score(asked, index, ["doc_id"]).first().result.score < 0.35
+
+
 def test_block_search_equals_brute_force():
     rng = np.random.default_rng(0)
     examples = [(i, int(rng.random() < 0.5), {int(t): int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(1, 6), replace=False)})
