@@ -36,33 +36,53 @@ class CapFilters:
     threshold: float
 
     @classmethod
-    def build(cls, width: int, rows: int, per_vector: float = 30.0, tables: int = 12, seed: int = 3) -> CapFilters:
-        """Enough directions for about 40 unrelated vectors in each, and ``per_vector`` filters for a vector.
+    def build(cls, width: int, rows: int, least_cosine: float = 0.95, recall: float = 0.999, per_table: float = 2.5,
+              tables: int = 12, seed: int = 3) -> CapFilters:
+        """As many codes as it takes for ``recall`` of the pairs at exactly ``least_cosine`` to share a filter.
 
-        With the defaults, 99.9 % of pairs with a cosine of 0.95 share a filter among 50,000 rows of 64 numbers.
+        Each code has enough directions for about 40 unrelated vectors in each, and
+        ``per_table`` filters for a vector.  There are at least ``tables`` codes.  Where
+        comparing all blocks of vectors takes fewer copies of each, one filter holds all.
         """
         rng = np.random.default_rng(seed)
-        share = per_vector / tables
-        wanted = max(16.0, rows * share / 40)
+        wanted = max(16.0, rows * per_table / 40)
         parts = int(min(width, max(2, np.ceil(np.log(wanted) / np.log(256)))))
         size = int(np.ceil(wanted ** (1 / parts)))
         cuts = np.linspace(0, width, parts + 1).astype(int)
-        rotations, codes = [], []
-        for _ in range(tables):
-            rotations.append(np.linalg.qr(rng.standard_normal((width, width)))[0])
-            codes.append([unit(rng.standard_normal((size, b - a))) / np.sqrt(parts) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-        made = cls(rotations, codes, 0.0)
+        made = cls([], [], 0.0)
+
+        def extend(n: int) -> None:
+            while len(made.codes) < n:
+                made.rotations.append(np.linalg.qr(rng.standard_normal((width, width)))[0])
+                made.codes.append([unit(rng.standard_normal((size, b - a))) / np.sqrt(parts)
+                                   for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+
+        extend(tables)
         # Random vectors shall belong to the wanted number of filters: halve the range of thresholds that may do it.
         probe = unit(rng.standard_normal((150, width)))
-        tail = NormalDist().inv_cdf(1 - min(0.5, share / size**parts)) / np.sqrt(width)
+        tail = NormalDist().inv_cdf(1 - min(0.5, per_table / size**parts)) / np.sqrt(width)
         low, high = 0.7 * tail, min(1.0, 1.3 * tail + 0.05)
         for _ in range(12):
             made.threshold = (low + high) / 2
-            if np.mean([len(x) for x in made.filters_of(probe)]) > per_vector:
+            if np.mean([len(x) for x in made.filters_of(probe)]) > per_table * tables:
                 low = made.threshold
             else:
                 high = made.threshold
         made.threshold = low
+        if width < 2:
+            return made
+        # Rotations are independent, so a pair is missed by all codes at the power of the rate at which one misses it.
+        left, aside = unit(rng.standard_normal((400, width))), rng.standard_normal((400, width))
+        aside = unit(aside - (aside * left).sum(axis=1, keepdims=True) * left)
+        right = least_cosine * left + np.sqrt(max(0.0, 1 - least_cosine**2)) * aside
+        shared = [len(np.unique(np.intersect1d(a, b) // size**parts))
+                  for a, b in zip(made.filters_of(left), made.filters_of(right), strict=True)]
+        found = np.mean(shared) / tables
+        found -= 2 * np.sqrt(found * (1 - found) / (tables * len(left)))  # on the safe side of the probes' chance
+        needed = np.log(1 - recall) / np.log1p(-min(found, 0.999)) if found > 0 else np.inf
+        if needed * per_table > max(1000, rows / BLOCK):
+            return cls([np.eye(width)], [[np.ones((1, width))]], -np.inf)
+        extend(int(np.ceil(needed)))
         return made
 
     def filters_of(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -140,7 +160,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = stored(marked.groupBy("h1", "h2").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct_vectors")
     total = distinct.count()
-    code = spark.sparkContext.broadcast(CapFilters.build(max(width, 1), total))  # grows with the square root of the rows
+    code = spark.sparkContext.broadcast(CapFilters.build(max(width, 1), total, least_cosine))  # grows with the square root of the rows
     kind = distinct.schema["vector"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,15 @@ def test_vector_links_equal_brute_force(vectors, monkeypatch):
     assert vector_links.vector_links(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("rows", "cosine"), [(50_000, 0.95), (5_000_000, 0.95), (50_000, 0.85), (2000, -0.5)])
+def test_close_pairs_share_a_filter_at_every_size(rows, cosine):
+    code = vector_links.CapFilters.build(64, rows, cosine)
+    rng = np.random.default_rng(8)
+    a, b = np.linalg.qr(rng.standard_normal((1500, 64, 2)))[0].transpose(2, 0, 1)
+    pairs = zip(code.filters_of(a), code.filters_of(cosine * a + np.sqrt(1 - cosine**2) * b), strict=True)
+    assert sum(not len(np.intersect1d(x, y)) for x, y in pairs) <= 5  # 1.5 expected
+
+
 def test_neighbours_with_ties_and_odd_rows(vectors):
     df, base = vectors
     found = {}
