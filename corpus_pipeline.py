@@ -37,7 +37,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     ids = rows.select("f", F.col("row.doc_id").alias("id"), "uid")
     groups = simhash.group_fingerprints(ids, "id")
     # Rows may repeat an id, so the row's own number decides between them.
-    kept = ids.join(groups, "f").groupBy("component_id").agg(F.min_by("uid", F.struct(F.col("id").isNull(), "id", "uid")).alias("uid"))
+    kept = ids.join(groups, "f").groupBy("c").agg(F.min_by("uid", F.struct(F.col("id").isNull(), "id", "uid")).alias("uid"))
     return rows.join(kept.select("uid"), "uid", "left_semi").select("row.*")
 
 

@@ -96,17 +96,19 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 2, spare_blocks: int = 2
 
 
 def group_fingerprints(marked: DataFrame, id_col: str, max_bits: int = 2) -> DataFrame:
-    """``f`` and ``component_id`` for every distinct fingerprint of ``marked`` (``id_col``, ``f``).
+    """``f``, ``c`` and ``component_id`` for every distinct fingerprint of ``marked`` (``id_col``, ``f``).
 
-    The component id is the smallest document id in the group.  Equal
-    fingerprints are one node, so copies cost nothing beyond the first grouping.
+    ``c`` is the smallest fingerprint in the group and tells groups apart.  The
+    component id is the smallest document id in it: null where all are null, and
+    shared by groups whose documents repeat an id.  Equal fingerprints are one
+    node, so copies cost nothing beyond the first grouping.
     """
     marks = stored(marked.groupBy("f").agg(F.min(id_col).alias("least")), "fingerprints")
     links = fingerprint_links(marks.select("f"), max_bits)
     found = components(links, "a", "b").withColumnsRenamed({"node": "f", "component": "c"})
     placed = marks.join(found, "f", "left").select("f", "least", F.coalesce("c", "f").alias("c"))
     lowest = placed.groupBy("c").agg(F.min("least").alias("component_id"))
-    return placed.join(lowest, "c").select("f", "component_id")
+    return placed.join(lowest, "c").select("f", "c", "component_id")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3,

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hydrotemp.llm import neighbours, simhash, vector_links
 from hydrotemp.llm.components import components
+from tests.llm.conftest import WORDS, sentence
 
 
 def groups(n, linked):
@@ -61,6 +63,15 @@ def test_near_duplicate_documents(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    texts = [sentence(lang, 1) for lang in WORDS]
+    rows = [(None, t) for t in texts] + [(7, t + " " + t[::-1]) for t in texts] + [(8, texts[0]), (7, texts[0][::-1]), (9, texts[0][::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
+    assert {r.doc_id for r in kept if r.text == texts[0]} == {8}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(4)
