@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Five stages, each a function of (spark, docs, data folder): toxic documents go,
-then those without a language, then all but one of each group of near-duplicates;
+then those without any letters, then all but one of each group of near-duplicates;
 small domains are repeated towards their target weights, and what is left is
 packed.  ``run`` writes every stage as Parquet before the next one reads it.
 """
@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letters; the others get the predicted language where theirs is missing."""
-    found = language.identify(docs, language.train(docs), docs.columns).where(F.col("result.lang_pred") != language.UNKNOWN)
+    found = language.identify(docs.where(F.col("text").rlike("\\p{L}")), language.train(docs), docs.columns)
     return found.select(*[
         F.coalesce("row.lang", "result.lang_pred").alias(c) if c == "lang" else F.col("row").getField(c).alias(c)
         for c in docs.columns])

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hydrotemp.llm import language, quality, toxicity
 from tests.llm.conftest import sentence
 
@@ -21,6 +22,13 @@ def test_languages_of_held_out_and_odd_texts(docs):
     assert by_id[203].lang_pred == by_id[204].lang_pred == "en"
 
 
+def test_texts_with_letters_stay_without_known_languages(spark, docs):
+    lettered = docs.where("text RLIKE '[a-z]'").count()
+    for lang in (None, "und"):
+        kept = corpus_pipeline.keep_languages(spark, docs.withColumn("lang", F.lit(lang).cast("string")), "")
+        assert kept.count() == lettered and {r.lang for r in kept.select("lang").distinct().collect()} == {"und"}
+
+
 def test_language_codes_differ_in_several_bits():
     for n in (2, 4, 5, 12):
         codes = language.codewords(n)
