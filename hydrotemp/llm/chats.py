@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 TURN, END = "<|turn|>", "<|end|>\n"
 _TURNS = "array<struct<role string, text string>>"
+#: The JSON parser takes no text of more characters than this, and no record of more than 128 MiB.
+MOST_JSON_CHARS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -82,17 +84,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def parse_record(record: Column) -> Column:
+    """The record as a variant, null if malformed; an error if it is only too large for the parser."""
+    escapes, long_text = r'\\(["\\/bfnrt]|u[0-9a-fA-F]{4})', r'"([^"\\\x00-\x1f]{0,100}+)[^"\\\x00-\x1f]*+"'
+    # With its texts cut short, a well-formed record can be told from a malformed one.
+    short = F.regexp_replace(F.regexp_replace(record, escapes, ""), long_text, '"$1"')
+    refused = (F.length(record) > MOST_JSON_CHARS) & (F.try_parse_json(short).isNotNull() | (F.length(short) > MOST_JSON_CHARS))
+    error = F.raise_error(F.lit("A chat record is too large for the JSON parser; give its turns as a column"))
+    return F.coalesce(F.try_parse_json(record), F.when(refused, error.cast("variant")))
+
+
 def format_records(records: DataFrame, id_col: str, record_col: str = "record",
-                   layouts: tuple[TurnList | TurnFields, ...] = LAYOUTS) -> DataFrame:
+                   layouts: tuple[TurnList | TurnFields, ...] = LAYOUTS, turns_col: str | None = None) -> DataFrame:
     """Write JSON records as chats: ``id_col``, ``layout``, ``formatted`` and ``loss_spans``.
 
     ``loss_spans`` lists start (from 0) and length, in characters, of every
     assistant text in ``formatted``.  A null, malformed or unknown record has the
     layout ``unknown`` and no text.  A null role or text is empty.
+
+    Rows with a list of (role, text) in ``turns_col`` skip the JSON step and have
+    the layout ``turns``.  Chats too large for the JSON parser must come that way;
+    as records they raise an error.
     """
-    parsed = records.select(F.col(id_col).alias("id"), F.try_parse_json(F.col(record_col).cast("string")).alias("record"))
+    given = F.lit(None).cast(_TURNS) if turns_col is None else F.transform(F.col(turns_col).cast(_TURNS), lambda t: F.struct(
+        F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")))
+    record = F.when(given.isNull(), F.col(record_col).cast("string"))
+    parsed = records.select(F.col(id_col).alias("id"), given.alias("given"), record.alias("record")).withColumn(
+        "record", parse_record(F.col("record")))
     marked = parsed.withColumn("print", fingerprint(F.col("record")))
-    layout, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
+    layout, turns = F.when(F.col("given").isNotNull(), "turns"), F.col("given")
     for x in reversed(layouts):
         same = F.col("print") == fingerprint(F.parse_json(F.lit(x.example)))
         layout = F.when(same, F.lit(x.name)).otherwise(layout)

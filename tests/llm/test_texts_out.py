@@ -9,6 +9,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -112,6 +113,20 @@ def test_chat_layouts_round_trip(spark):
     assert chats.format_records(df.limit(0), "id").count() == 0
 
 
+def test_very_long_chats_are_written_or_refused(spark):
+    # A made-up answer, longer than the JSON parser takes.
+    answer = F.repeat(F.lit('a "b"\n'), 3_500_000)
+    turns = F.array(F.struct(F.lit("assistant").alias("role"), answer.alias("text")))
+    long = spark.range(1).select("id", F.lit(None).cast("string").alias("record"), turns.alias("turns"))
+    row = chats.format_records(long, "id", turns_col="turns").select("layout", F.col("loss_spans")[0].length.alias("n")).first()
+    assert tuple(row) == ("turns", 21_000_000)
+    record = F.to_json(F.struct(F.lit("q").alias("prompt"), answer.alias("completion")))
+    with pytest.raises(Exception, match="too large for the JSON parser"):
+        chats.format_records(spark.range(1).select("id", record.alias("record")), "id").select("layout").collect()
+    broken = spark.range(1).select("id", F.concat(F.lit("{"), record).alias("record"))
+    assert chats.format_records(broken, "id").first().layout == "unknown"
+
+
 def test_rates_meet_targets(docs, empty):
     weights = {"de": 0.5, "en": 0.25, "fr": 0.25}
     plain = docs.where("doc_id < 90")
