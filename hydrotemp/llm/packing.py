@@ -70,7 +70,7 @@ def tokenized(docs: DataFrame, keep: list[str], definition: str, end_id: int, te
         if "directions" not in tables:
             tables["directions"] = _directions(tok.full.get_vocab_size())
         end = np.array([end_id], dtype=tok.width).tobytes()
-        packed = [tok.ids(t.as_py()) + end for t in texts.cast(pa.binary())]
+        packed = [tok.ids(t.as_py()) + end for t in texts]
         middle = np.zeros((len(packed), DIMENSIONS))
         for i, p in enumerate(packed):
             ids = np.frombuffer(p, tok.width)

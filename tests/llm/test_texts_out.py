@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hydrotemp.llm import archives, chats, mixing, packing
-from hydrotemp.llm.tokens import WordTokenizer, read_tokenizer
+from hydrotemp.llm import archives, chats, mixing, packing, tokens
+from hydrotemp.llm.tokens import ByteTokenizer, WordTokenizer, read_tokenizer
 from hydrotemp.session import fresh_table_path
 
 
@@ -25,17 +25,33 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_remembered_words_equal_the_tokenizer():
+# Made-up texts with awkward characters.
+AWKWARD = [
+    "It's DON'T, we'll; end... of.", "Été à l'École—ÉTÉ. ÇA!", "a b　c ́x é.", "12,5 A1b2 x_y  ½x ²", "ΣΑΣ Σ. İI ß ẞ",
+    "&&& the### 日本語。 🙂! \x1c x \0 \x85y", "straße. naïve, œuvre!\r\n\n  two", "a<|endoftext|>'s<|ENDOFTEXT|> x<|startoftext|><|", "",
+    " ", "<|endoftext|>", "ŉ ǅ ſ ĳ Ÿ µ", "  'S 's’s “q” €5", "x\u200by\u2028z\ufeff",
+]
+
+
+def test_words_equal_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokens, "PIECE", 5)
     definition = read_tokenizer("word_bpe_49k.json")
     full, own = Tokenizer.from_str(definition), WordTokenizer(definition)
-    # Made-up texts with awkward characters.
-    for text in ["It's DON'T, we'll; end... of.", "Été à l'École—ÉTÉ. ÇA!", "a b　c ́x é.", "12,5 A1b2 x_y", "ΣΑΣ Σ. İI ß ẞ",
-                 "<|endoftext|> &&& the### 日本語。 🙂! \x1c x", "straße. naïve, œuvre!"]:
-        ids = np.frombuffer(own.ids(text.encode()), own.width).tolist()
-        full.encode_special_tokens = True
+    for text in AWKWARD + [chr(c) + "a" + chr(c) for c in range(0x250)] + [" ".join(AWKWARD)]:
+        ids = np.frombuffer(own.ids(text), own.width).tolist()
         assert ids == full.encode(text, add_special_tokens=False).ids, text
 
 
+def test_merges_equal_the_tokenizer():
+    """Every run of letters in the vocabulary, alone and joined to the next one."""
+    for name, kind in (("word_bpe_49k.json", WordTokenizer), ("byte_bpe_50k.json", ByteTokenizer)):
+        definition = read_tokenizer(name)
+        full, own = Tokenizer.from_str(definition), kind(definition)
+        words = [w for t in full.get_vocab() if (w := t.removesuffix("</w>").removeprefix("Ġ")).isascii() and w.isalpha()]
+        text = " ".join(words + [a + b for a, b in zip(words, words[1:], strict=False)])
+        assert own.piece_ids(text) == full.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_lies_in_one_piece(docs, empty):
     definition = read_tokenizer("word_bpe_49k.json")
     pieces = packing.pack_documents(docs, definition, size=256).collect()
