@@ -31,12 +31,17 @@ _SINGLE = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{NUMBERS}]|[^{BLANKS}{
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """The tokenizer's definition; ``folder`` defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
+def read_model(file: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), "rb") as f:
         return f.read()
 
 
+def read_tokenizer(file: str, folder: str | None = None) -> str:
+    """The definition of a tokenizer that is kept as JSON."""
+    return read_model(file, folder).decode()
+
+
 def text_pieces(text: str) -> Iterator[str]:
     """Slices of about ``PIECE`` characters; each but the first begins with a single blank between two words."""
     start = 0
