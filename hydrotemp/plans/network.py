@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hydrotemp.functions.geometry import (
     laea_xy, line_bbox, line_meets_box, point_distance, point_vertex_distance, unproject_line,
 )
+from hydrotemp.operators.contraction import upstream_totals
 from hydrotemp.operators.graph import follow_to_root
 from hydrotemp.operators.spatial import nearest_line
 from hydrotemp.plans.sites import stream_sites_by_state
@@ -192,6 +193,17 @@ def match_share_by_state(crosswalk_rows: DataFrame) -> DataFrame:
     ).select("state_id", "source", "n_sites", "n_matched", (F.col("n_matched") / F.col("n_sites")).alias("share"))
 
 
+def reach_stream_order(reaches: DataFrame) -> DataFrame:
+    """Per reach: Strahler ``stream_order``, ``n_upstream`` reaches, and ``upstream_length`` of these and itself (metres).
+
+    Headwaters have order 1; where two or more inflows share the highest order,
+    the reach below has one more.  Reaches on a cycle get nulls.
+    """
+    return upstream_totals(network_edges(reaches), "seg_id", "to_seg", "shape_length").select(
+        F.col("node").alias("seg_id"), F.col("order").cast("int").alias("stream_order"), F.col("n").alias("n_upstream"),
+        F.col("weight").alias("upstream_length"))
+
+
 def outlet_site_counts(matches: DataFrame, outlets: DataFrame) -> DataFrame:
     """Per river system (network outlet): matched sites and the reaches that carry them.
 
@@ -354,6 +366,10 @@ def reach_direction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_direction(read_table(spark, data_dir, "reaches"))
 
 
+def reach_stream_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach_stream_order(read_table(spark, data_dir, "reaches"))
+
+
 def reach_outlets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_outlets(read_table(spark, data_dir, "reaches"))
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hydrotemp.sources.files import read_portal_results
 from hydrotemp.sources.sinks import write_table
 from hydrotemp.sources.tables import read_table
 
@@ -72,6 +73,18 @@ def typed_results(raw: DataFrame, keep_depths: bool = False, keep_text: bool = F
     return (typed.select("result_id", *columns) if columns else typed).distinct()
 
 
+def numeric_results(results: DataFrame) -> DataFrame:
+    """Landed results whose value is a number, as a double; all other rows go, repeated ones stay."""
+    return results.withColumn("ResultMeasureValue", parse_decimal(F.col("ResultMeasureValue"))).where(
+        F.col("ResultMeasureValue").isNotNull())
+
+
+def combine_portal_downloads(spark: SparkSession, paths: str | list[str], out_path: str) -> DataFrame:
+    """Write the portal's text files, whatever their headers, as one typed table of numeric results."""
+    write_table(numeric_results(read_portal_results(spark, paths)), out_path)
+    return spark.read.parquet(out_path)
+
+
 def unparsed_value_count(raw: DataFrame) -> F.Column:
     """Aggregate: results whose value text is present but not a number."""
     text = F.col("ResultMeasureValue")
