@@ -66,21 +66,24 @@ def daily_from_instant(readings: DataFrame, time_col: str = "dateTime") -> DataF
     )
 
 
-def gauge_daily_temperatures(daily_wide: DataFrame, instant: DataFrame) -> DataFrame:
-    """Union of melted daily values and instantaneous readings reduced to days, range screened.
-
-    Provisional rows are kept; the screen keeps values strictly inside the
-    coarse limits or null.
-    """
+def unscreened_daily(daily_wide: DataFrame, instant: DataFrame) -> DataFrame:
+    """Union of melted daily values and instantaneous readings reduced to days; provisional rows are kept."""
     dv = melt_daily(daily_wide).select(
         F.lit(DAILY_SOURCE).alias("source"), "site_no", "Date", "location_info", "Mean_temperature",
         "Min_temperature", "Max_temperature", F.lit(None).cast("long").alias("n_obs"), "cd",
     )
     uv = daily_from_instant(instant).select(F.lit(INSTANT_SOURCE).alias("source"), *INSTANT_DAILY_COLUMNS)
-    both = dv.unionByName(uv.select(*GAUGE_DAILY_COLUMNS))
-    return both.where(
-        in_range_or_null(["Mean_temperature", "Min_temperature", "Max_temperature"], LOW_LIMIT_C, HIGH_LIMIT_C)
-    )
+    return dv.unionByName(uv.select(*GAUGE_DAILY_COLUMNS))
+
+
+def range_passes() -> F.Column:
+    """Each statistic strictly inside the coarse limits or null."""
+    return in_range_or_null(["Mean_temperature", "Min_temperature", "Max_temperature"], LOW_LIMIT_C, HIGH_LIMIT_C)
+
+
+def gauge_daily_temperatures(daily_wide: DataFrame, instant: DataFrame) -> DataFrame:
+    """Daily gauge temperatures of both services, range screened."""
+    return unscreened_daily(daily_wide, instant).where(range_passes())
 
 
 def daily_range_quantiles(gauge_daily: DataFrame, after: str = "2000-01-01", accuracy: int = 100_000) -> DataFrame:
@@ -155,9 +158,11 @@ MELT_GAUGE_DAILY_SQL = """
 WITH w AS (SELECT DISTINCT * FROM gauge_daily_wide)
 SELECT * FROM (
   SELECT site_no, Date, CAST(NULL AS VARCHAR) AS location_info, Wtemp AS Mean_temperature, Wtemp_Max AS Max_temperature,
-         Wtemp_Min AS Min_temperature, Wtemp_cd AS cd FROM w
+         Wtemp_Min AS Min_temperature,
+         CASE WHEN Wtemp IS NOT NULL THEN Wtemp_cd WHEN Wtemp_Max IS NOT NULL THEN Wtemp_Max_cd ELSE Wtemp_Min_cd END AS cd FROM w
   UNION ALL
-  SELECT site_no, Date, 'UPPER', UPPER_Wtemp, UPPER_Wtemp_Max, CAST(NULL AS DOUBLE), UPPER_Wtemp_cd FROM w
+  SELECT site_no, Date, 'UPPER', UPPER_Wtemp, UPPER_Wtemp_Max, CAST(NULL AS DOUBLE),
+         CASE WHEN UPPER_Wtemp IS NOT NULL THEN UPPER_Wtemp_cd ELSE UPPER_Wtemp_Max_cd END FROM w
   UNION ALL
   SELECT site_no, Date, 'BOTTOM', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), BOTTOM_Wtemp_Min, BOTTOM_Wtemp_Min_cd FROM w)
 WHERE COALESCE(Mean_temperature, Max_temperature, Min_temperature) IS NOT NULL
@@ -166,8 +171,10 @@ WHERE COALESCE(Mean_temperature, Max_temperature, Min_temperature) IS NOT NULL
 INSTANT_DAILY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM gauge_instant),
 l AS (
-  SELECT site_no, dateTime, CAST(NULL AS VARCHAR) AS location_info, Wtemp_Inst AS t, Wtemp_Inst_cd AS cd FROM r
-  UNION ALL SELECT site_no, dateTime, 'Pier', Pier_Wtemp_Inst, Pier_Wtemp_Inst_cd FROM r),
+  SELECT site_no, dateTime, CAST(NULL AS VARCHAR) AS location_info, Wtemp_Inst AS t,
+         COALESCE(Wtemp_Inst_cd, CASE WHEN Wtemp_Inst IS NOT NULL THEN 'NA' END) AS cd FROM r
+  UNION ALL SELECT site_no, dateTime, 'Pier', Pier_Wtemp_Inst,
+         COALESCE(Pier_Wtemp_Inst_cd, CASE WHEN Pier_Wtemp_Inst IS NOT NULL THEN 'NA' END) FROM r),
 d AS (SELECT *, CAST(timezone('UTC', dateTime) AS DATE) AS Date FROM l),
 stats AS (
   SELECT site_no, Date, location_info, AVG(t) AS Mean_temperature, MIN(t) AS Min_temperature,

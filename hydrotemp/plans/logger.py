@@ -102,6 +102,11 @@ def logger_daily(values: DataFrame, series: DataFrame, locations: DataFrame,
     )
 
 
+def rejected_by() -> F.Column:
+    """The screen that drops a converted row: ``range``, then ``comment``; null if it stays."""
+    return F.when(~range_passes(), F.lit("range")).when(~comment_passes(), F.lit("comment"))
+
+
 def drop_counts(values: DataFrame) -> DataFrame:
     """Rows entering and dropped at the range screen and at the comment screen."""
     converted = convert_fahrenheit_series(values.distinct())

@@ -136,13 +136,14 @@ def resolve_date_ranges(screened: DataFrame) -> DataFrame:
     return dated_rows(with_date_case(screened))
 
 
+def fails_dates() -> Column:
+    """Rows of ``with_date_case`` that the date rule drops."""
+    return (F.col("date_case") == STAT_RANGE) | ((F.col("date_case") == OTHER_RANGE) & (F.col("site_day_rows") > 1))
+
+
 def dated_rows(tagged: DataFrame) -> DataFrame:
-    """The rows of ``with_date_case`` that the date rule keeps, with their date and time."""
-    kept = tagged.where(
-        (F.col("date_case") == SAME_DAY)
-        | (F.col("date_case") == COLLECTED)
-        | ((F.col("date_case") == OTHER_RANGE) & (F.col("site_day_rows") == 1))
-    )
+    """The rows of ``with_date_case`` that the screen and the date rule keep, with their date and time."""
+    kept = tagged.where((F.col("date_case") != SCREENED_OUT) & ~fails_dates())
     recovered = F.col("date_case") == COLLECTED
     return kept.withColumn(
         "date", F.when(recovered, collected_date("comment")).otherwise(F.col("start_date"))
@@ -202,7 +203,16 @@ def _slot(pattern: str) -> F.Column:
     return F.min_by(F.when(hit, F.col("value")), F.when(hit, F.col("result_id")))
 
 
+def range_passes() -> Column:
+    return in_range_or_null(["mean_temp_degC", "min_temp_degC", "max_temp_degC"], LOW_LIMIT_C, HIGH_LIMIT_C)
+
+
 def daily_temperatures(resolved: DataFrame) -> DataFrame:
+    """Daily values per site from surface results, range screened."""
+    return unscreened_daily(resolved).where(range_passes())
+
+
+def unscreened_daily(resolved: DataFrame) -> DataFrame:
     """Daily values per site from surface results (no depth given).
 
     Raw readings (no statistic code) give the day's count and mean, with min
@@ -228,7 +238,7 @@ def daily_temperatures(resolved: DataFrame) -> DataFrame:
     )
     coded = F.col("stat_based")
     several = F.col("_n") > 1
-    daily = grouped.select(
+    return grouped.select(
         "site_id", "date", "stat_based",
         F.when(~coded & (F.col("_n") == 1), F.col("_time")).alias("time"),
         F.when(coded, F.col("_s_mean")).otherwise(F.col("_mean")).alias("mean_temp_degC"),
@@ -236,7 +246,6 @@ def daily_temperatures(resolved: DataFrame) -> DataFrame:
         F.when(coded, F.col("_s_max")).when(several, F.col("_max")).alias("max_temp_degC"),
         F.when(~coded, F.col("_n")).alias("n_obs"),
     )
-    return daily.where(in_range_or_null(["mean_temp_degC", "min_temp_degC", "max_temp_degC"], LOW_LIMIT_C, HIGH_LIMIT_C))
 
 
 def daily_depths(resolved: DataFrame) -> DataFrame:

@@ -58,8 +58,17 @@ def unit_guesses(rows: DataFrame) -> DataFrame:
     )
 
 
+def range_passes() -> F.Column:
+    return in_range_or_null(STATS, LOW_LIMIT_C, HIGH_LIMIT_C)
+
+
 def regional_daily(daily: DataFrame, sites: DataFrame) -> DataFrame:
-    """Regional daily temperatures in Celsius, unit resolved from metadata or guessed.
+    """Distinct regional daily temperatures in Celsius, range screened."""
+    return unscreened_daily(daily, sites).where(range_passes()).distinct()
+
+
+def unscreened_daily(daily: DataFrame, sites: DataFrame) -> DataFrame:
+    """Regional daily temperatures in Celsius, unit resolved from metadata or guessed; rows may repeat.
 
     The guess is a grouped aggregation joined back on its null-safe keys (a
     missing id forms one group), so no group is ever gathered in one task.
@@ -75,7 +84,7 @@ def regional_daily(daily: DataFrame, sites: DataFrame) -> DataFrame:
     out = joined
     for c in STATS:
         out = out.withColumn(c, F.when(convert, f_to_c(c)).otherwise(F.col(c)))
-    return out.where(in_range_or_null(STATS, LOW_LIMIT_C, HIGH_LIMIT_C)).select(*REGIONAL_OUTPUT).distinct()
+    return out.select(*REGIONAL_OUTPUT)
 
 
 # ---------------------------------------------------------------------------

@@ -51,9 +51,9 @@ def _discover(columns: list[str], pattern: re.Pattern, skip: set[str]) -> dict[s
 def melt_daily(wide: DataFrame, date_col: str = "Date") -> DataFrame:
     """One row per (site_no, date, sensor location) with Mean/Max/Min and a code.
 
-    The code is the mean's when the location has a mean column, else the
-    maximum's, else the minimum's.  Rows whose three values are all null are
-    dropped; exact repeated input rows count once.
+    The code is that of the first of mean, maximum and minimum with a value on
+    the row.  Rows whose three values are all null are dropped; exact repeated
+    input rows count once.
     """
     sensors = _discover(wide.columns, DAILY_PATTERN, {"site_no", "agency_cd", date_col})
     structs = []
@@ -62,14 +62,17 @@ def melt_daily(wide: DataFrame, date_col: str = "Date") -> DataFrame:
             continue
         def val(stat: str) -> F.Column:
             return F.col(s.values[stat]).cast("double") if stat in s.values else F.lit(None).cast("double")
-        code_stat = next(st for st in ("Mean", "Max", "Min") if st in s.values)
-        code = F.col(s.codes[code_stat]) if code_stat in s.codes else F.lit(None).cast("string")
+
+        def code(stat: str) -> F.Column:
+            return F.col(s.codes[stat]) if stat in s.codes else F.lit(None).cast("string")
+
         structs.append(F.struct(
             F.lit(loc).cast("string").alias("location_info"),
             val("Mean").alias("Mean_temperature"),
             val("Max").alias("Max_temperature"),
             val("Min").alias("Min_temperature"),
-            code.alias("cd"),
+            F.when(val("Mean").isNotNull(), code("Mean")).when(val("Max").isNotNull(), code("Max"))
+            .when(val("Min").isNotNull(), code("Min")).alias("cd"),
         ))
     if not structs:
         raise ValueError("no gauge temperature columns found")
@@ -82,7 +85,7 @@ def melt_daily(wide: DataFrame, date_col: str = "Date") -> DataFrame:
 
 
 def melt_instant(readings: DataFrame, time_col: str = "dateTime") -> DataFrame:
-    """One row per (site_no, instant, sensor location) with the reading and its code."""
+    """One row per (site_no, instant, sensor location) with the reading and its code, ``NA`` for a reading without one."""
     sensors = _discover(readings.columns, INSTANT_PATTERN, {"site_no", "agency_cd", time_col, "tz_cd"})
     structs = []
     for loc, s in sorted(sensors.items(), key=lambda kv: (kv[0] is not None, kv[0] or "")):
@@ -92,7 +95,7 @@ def melt_instant(readings: DataFrame, time_col: str = "dateTime") -> DataFrame:
         structs.append(F.struct(
             F.lit(loc).cast("string").alias("location_info"),
             F.col(s.values["Mean"]).cast("double").alias("temperature"),
-            code.alias("cd"),
+            F.when(F.col(s.values["Mean"]).isNotNull(), F.coalesce(code, F.lit("NA"))).otherwise(code).alias("cd"),
         ))
     if not structs:
         raise ValueError("no instantaneous temperature columns found")

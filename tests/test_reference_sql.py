@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrotemp.plans import combined, gauge, inventory, landing, logger, portal, regional, sites
+from hydrotemp.plans import combined, gauge, inventory, landing, logger, portal, regional, rejections, sites
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -42,6 +42,7 @@ CASES = {
                                       inventory.PORTAL_RESULTS_BY_PULL_WINDOW_SQL),
     "portal_inventory_by_pull_window": (inventory.portal_inventory_by_pull_window_table,
                                         inventory.PORTAL_INVENTORY_BY_PULL_WINDOW_SQL),
+    "rejected_observations": (rejections.rejected_observations_written, rejections.REJECTED_OBSERVATIONS_SQL),
     "gauge_sensor_coverage": (gauge.gauge_sensor_coverage_table, gauge.GAUGE_SENSOR_COVERAGE_SQL),
 }
 

@@ -17,7 +17,9 @@ from hydrotemp.plans import logger as logger_plan
 from hydrotemp.plans import portal as portal_plan
 from hydrotemp.plans import qaqc as qaqc_plan
 from hydrotemp.plans import regional as regional_plan
-from hydrotemp.sources.portal import parse_decimal
+from hydrotemp.plans import rejections
+from hydrotemp.sources.portal import parse_decimal, typed_results
+from hydrotemp.sources.tables import RawTables
 
 
 def one_col(spark, values, dtype):
@@ -289,3 +291,17 @@ def test_flag_summary_brute_force(spark):
     assert got.pct_flagged_obs == round(100.0 * len(flagged) / len(kept), 1)
     assert got.n_flagged_sites == len(flagged_sites) == 2
     assert got.pct_flagged_sites == round(100.0 * len(flagged_sites) / len(sites), 1)
+
+
+def test_rejected_and_kept_rows_make_up_the_input(spark, odd_dir):
+    """Each source's rejected rows, added to its product, are the rows that entered its screens."""
+    raw = RawTables.from_dir(spark, odd_dir)
+    rejected = {(r.source, r.rule): r["count"] for r in rejections.rejected_observations(raw).groupBy("source", "rule").count().collect()}
+    results = rejections.tagged_results(raw)
+    resolved = portal_plan.resolved_results(typed_results(raw.wq_results, keep_depths=True), raw.wq_inventory)
+    assert results.count() == resolved.count() + rejected["portal", "statistic"] + rejected["portal", "dates"]
+    entered = {r.source: r["count"] for r in rejections.tagged_daily(raw, results).groupBy("source").count().collect()}
+    kept = combined_plan.source_products(raw)
+    for source in ("gauge", "portal", "logger", "regional"):
+        screened = sum(rejected.get((source, rule), 0) for rule in ("range", "comment"))
+        assert entered[source] == getattr(kept, source).count() + screened, source
