@@ -49,23 +49,22 @@ def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int, int, int, in
     Groups come as stretches ``(i, j, same, i_stop, j_stop)``: from tokens ``i`` and
     ``j`` on, ``same`` tokens stand one to one; those after them, up to the stops,
     form one irregular group, if there are any.  The two other lists hold the
-    indexes of every two tokens that overlap, in order.
+    indexes of every two tokens that overlap within the irregular groups.
     """
     stretches, links_a, links_b = [], [], []
     i = j = 0
-    while i < len(a):
-        first, shift, step = i, j - i, 1
-        while i + step <= len(a) and a[i : i + step] == b[i + shift : i + shift + step]:
+    n = len(a)
+    while i < n:
+        first, shift, step = i, j - i, 8
+        while i + step <= n and a[i : i + step] == b[i + shift : i + shift + step]:
             i += step
             step *= 2
         while step > 1:  # the difference lies within the last slice
             step //= 2
-            if i + step <= len(a) and a[i : i + step] == b[i + shift : i + shift + step]:
+            if i + step <= n and a[i : i + step] == b[i + shift : i + shift + step]:
                 i += step
         same, j = i - first, i + shift
-        links_a += range(first, i)
-        links_b += range(first + shift, j)
-        while i < len(a):  # step to whichever token ends first until both end together
+        while i < n:  # step to whichever token ends first until both end together
             links_a.append(i)
             links_b.append(j)
             x, y = a[i], b[j]
@@ -77,6 +76,16 @@ def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int, int, int, in
     return stretches, links_a, links_b
 
 
+def with_single_links(
+    stretches: list[tuple[int, int, int, int, int]], links_a: list[int], links_b: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The links of ``align`` and those of the one-to-one tokens."""
+    starts_a, starts_b, same = np.array(stretches, np.int64)[:, :3].T
+    inside = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
+    return (np.concatenate([np.repeat(starts_a, same) + inside, np.array(links_a, np.int64)]),
+            np.concatenate([np.repeat(starts_b, same) + inside, np.array(links_b, np.int64)]))
+
+
 class Aligner:
     """Aligns a byte-level BPE (A) with a sentencepiece model (B) over one text after the other."""
 
@@ -91,11 +100,15 @@ class Aligner:
 
     def _grouped(self, a: list[int], b: list[int], stretches: list[tuple]) -> list[str]:
         groups: list[str] = []
+        first, second = [self.named_a[x] for x in a], [self.names_b[x] for x in b]
         for i, j, same, i_stop, j_stop in stretches:
-            groups += map(add, map(self.named_a.__getitem__, a[i : i + same]), map(self.names_b.__getitem__, b[j : j + same]))
-            if i + same < i_stop:
-                groups.append(",".join([self.names_a[x] for x in a[i + same : i_stop]]) + "|"
-                              + ",".join([self.names_b[x] for x in b[j + same : j_stop]]))
+            if same:
+                groups += map(add, first[i : i + same], second[j : j + same])
+            i, j = i + same, j + same
+            if i < i_stop:
+                left = self.names_a[a[i]] if i_stop == i + 1 else ",".join([self.names_a[x] for x in a[i:i_stop]])
+                right = second[j] if j_stop == j + 1 else ",".join(second[j:j_stop])
+                groups.append(f"{left}|{right}")
         return groups
 
     def text(self, text: str | None) -> dict:
@@ -114,6 +127,7 @@ class Aligner:
                 return none
             ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
             stretches, links_a, links_b = align(np.cumsum(self.length_a[ids_a]).tolist(), np.cumsum(self.length_b[ids_b]).tolist())
+            links_a, links_b = with_single_links(stretches, links_a, links_b)
             groups = self._grouped(a, b, stretches)
             digest.update((";" * (total["n_groups"] > 0) + ";".join(groups)).encode())
             for name, n in zip(total, (len(a), len(b), len(groups), len(links_a)), strict=True):
