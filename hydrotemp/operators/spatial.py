@@ -2,9 +2,10 @@
 
 Spark has no spatial index, and a bare theta join would compare every point
 with every shape.  Both joins here turn the geometry into an equi-join on a
-grid cell: each shape (or line piece) is listed under every cell its
-buffer-grown bounding box touches, each point under the one cell it lies in,
-and the exact test (ray casting, point-to-segment distance) runs only on the
+grid cell: each shape is listed under the cells that it covers or comes near,
+with only the edges around each of them, each line piece under every cell that its
+buffer-grown bounding box touches, and each point under the one cell it lies in.
+The exact tests (edge crossings, point-to-segment distance) run only on the
 candidate pairs that share a cell.  Cells are square, in projected metres.
 """
 
@@ -14,13 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.geometry import (
-    line_bbox, point_distance, point_line_distance, point_segment_distance, ring_contains, segments,
+    line_bbox, point_distance, point_segment_distance, ring_contains, segments,
 )
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+from hydrotemp.session import fresh_table_path
 
 
 def cell_of(v: Column, cell: float) -> Column:
@@ -39,32 +36,73 @@ def explode_cells(df: DataFrame, xmin: Column, ymin: Column, xmax: Column, ymax:
 # Points in polygons, with buffers around the polygons
 
 
-def shape_candidates(points: DataFrame, shapes: DataFrame, cell: float, max_shape_cells: int = 1_000_000,
-                     max_vertices: int = 4_000_000) -> DataFrame:
-    """Pairs (point, shape) whose cells coincide, with containment and boundary distance.
+def cell_middle(c: Column, cell: float) -> Column:
+    return (c + F.lit(0.5)) * F.lit(cell)
+
+
+def shape_cover(shapes: DataFrame, cell: float) -> DataFrame:
+    """The grid cells in which a point can lie inside a shape or within its buffer.
 
-    ``points`` needs ``px``, ``py``; ``shapes`` needs ``ring`` (projected) and
-    ``buffer`` (metres, how far outside the shape a point may still be
-    assigned).  The shape-cell list depends only on the shapes and the cell
-    size, and is broadcast after its size is checked.  It names each outline by
-    a hash; the outlines themselves, however many vertices they have, are sent
-    once each, after a check of their vertices.  Points with no candidate keep
-    one row with null shape columns.
+    ``shapes`` needs ``ring`` (projected) and ``buffer`` (metres).  Each row has the
+    shape's other columns, the cell (``cx``, ``cy``), whether the cell's middle lies
+    inside the ring, and the ring's ``edges`` within ``buffer`` of the cell.  Cells
+    wholly inside have no edges.
     """
-    xmin, ymin, xmax, ymax = line_bbox("ring")
     b = F.coalesce(F.col("buffer"), F.lit(0.0))
-    named = shapes.withColumn("outline", F.xxhash64("ring"))
-    cells = explode_cells(named, xmin - b, ymin - b, xmax + b, ymax + b, cell).drop("ring")
-    cells = broadcast_if_small(cells, max_shape_cells)
-    outlines = named.where(F.col("ring").isNotNull()).select("outline", "ring").dropDuplicates(["outline"])
-    vertices = outlines.agg(F.coalesce(F.sum(F.size("ring")), F.lit(0))).first()[0]
-    if vertices <= max_vertices:
-        outlines = F.broadcast(outlines)
-    located = points.withColumn("cx", cell_of(F.col("px"), cell)).withColumn("cy", cell_of(F.col("py"), cell))
-    pairs = located.join(cells, ["cx", "cy"], "left").join(outlines, "outline", "left")
-    inside = F.when(F.col("ring").isNotNull(), ring_contains(F.col("px"), F.col("py"), F.col("ring")))
-    dist = F.when(F.col("ring").isNotNull(), point_line_distance(F.col("px"), F.col("py"), F.col("ring"), close=True))
-    return pairs.withColumn("inside", inside).withColumn("distance", dist).drop("cx", "cy", "outline", "ring")
+    named = shapes.where(F.col("ring").isNotNull()).withColumn("outline", F.xxhash64("ring", "buffer"))
+    edges = named.dropDuplicates(["outline"]).select("outline", "buffer", F.explode(segments("ring", close=True)).alias("edge"))
+    ax, ay, bx, by = (F.col(f"edge.{c}") for c in ("a.x", "a.y", "b.x", "b.y"))
+    near = explode_cells(edges, F.least(ax, bx) - b, F.least(ay, by) - b, F.greatest(ax, bx) + b, F.greatest(ay, by) + b, cell)
+    near = near.groupBy("outline", "cx", "cy").agg(F.collect_list("edge").alias("edges"))
+    xmin, ymin, xmax, ymax = line_bbox("ring")
+    cells = explode_cells(named, xmin, ymin, xmax, ymax, cell).where(
+        ring_contains(cell_middle(F.col("cx"), cell), cell_middle(F.col("cy"), cell), F.col("ring"))
+    ).select("outline", "cx", "cy", F.lit(True).alias("middle_inside"))
+    attributes = named.drop("ring")
+    covered = near.join(cells, ["outline", "cx", "cy"], "full").select(
+        "outline", "cx", "cy", F.coalesce("middle_inside", F.lit(False)).alias("middle_inside"),
+        F.coalesce("edges", F.array().cast(near.schema["edges"].dataType)).alias("edges"))
+    return covered.join(attributes, "outline").drop("outline")
+
+
+def in_covered_cell(px: Column, py: Column, mx: Column, my: Column, middle_inside: Column, edges: Column) -> Column:
+    """Whether a point lies in the ring: as the middle of its cell does, unless the way there crosses an odd number of edges.
+
+    The way goes sideways to below or above the middle, then straight to it, so it never leaves the cell.
+    """
+
+    def crossings(s: Column) -> Column:
+        ax, ay, bx, by = s["a"]["x"], s["a"]["y"], s["b"]["x"], s["b"]["y"]
+        x_at, y_at = (bx - ax) * (py - ay) / (by - ay) + ax, (by - ay) * (mx - ax) / (bx - ax) + ay
+        sideways = ((ay > py) != (by > py)) & ((px < x_at) != (mx < x_at))
+        upright = ((ax > mx) != (bx > mx)) & ((py < y_at) != (my < y_at))
+        return F.when(sideways, 1).otherwise(0) + F.when(upright, 1).otherwise(0)
+
+    return middle_inside != (F.aggregate(edges, F.lit(0), lambda n, s: n + crossings(s)) % 2 == 1)
+
+
+def shape_candidates(points: DataFrame, shapes: DataFrame, cell: float, max_edges: int = 4_000_000) -> DataFrame:
+    """Pairs (point, shape) that share a cell of the shape's cover, with containment and boundary distance.
+
+    ``points`` needs ``px``, ``py``.  ``distance`` is exact up to the shape's buffer;
+    beyond it, it is larger than the buffer or null.  The cover depends only on the
+    shapes and the cell size, and is broadcast after its edges and cells are counted.
+    A point is tested against the edges around its own cell only, so a finer outline
+    costs little more.  Points with no candidate keep one row with null shape columns.
+    """
+    path = fresh_table_path(shapes.sparkSession, "shape_cover")
+    cover = shape_cover(shapes, cell)
+    cover.write.parquet(path)
+    cover = shapes.sparkSession.read.schema(cover.schema).parquet(path)
+    if cover.agg(F.coalesce(F.sum(F.size("edges") + 1), F.lit(0))).first()[0] <= max_edges:
+        cover = F.broadcast(cover)
+    px, py = F.col("px"), F.col("py")
+    located = points.withColumn("cx", cell_of(px, cell)).withColumn("cy", cell_of(py, cell))
+    pairs = located.join(cover, ["cx", "cy"], "left")
+    inside = in_covered_cell(px, py, cell_middle(F.col("cx"), cell), cell_middle(F.col("cy"), cell), F.col("middle_inside"), F.col("edges"))
+    dist = F.array_min(F.transform("edges", lambda s: point_segment_distance(
+        px, py, s["a"]["x"], s["a"]["y"], s["b"]["x"], s["b"]["y"])))
+    return pairs.withColumn("inside", inside).withColumn("distance", dist).drop("cx", "cy", "middle_inside", "edges")
 
 
 # ---------------------------------------------------------------------------

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators.graph import follow_to_root
 from hydrotemp.operators.ordering import global_index
-from hydrotemp.operators.spatial import nearest_line
+from hydrotemp.operators.spatial import nearest_line, shape_candidates
 from hydrotemp.plans import network, sites
 from hydrotemp.sources.tables import RawTables
 
@@ -49,26 +50,36 @@ def raw(spark, sf001):
     return RawTables.from_dir(spark, sf001)
 
 
-def test_state_assignment_matches_brute_force(spark, raw):
+@pytest.fixture(scope="module")
+def states_at(raw):
+    """The states of a place, from a test against every edge of every outline."""
     shapes = []
     for r in raw.state_shapes.collect():
-        ring = [laea(v.x, v.y) for v in r.boundary]
         buf = sites.MAINLAND_BUFFER_M if r.kind == "mainland" else sites.TERRITORY_BUFFERS_M.get(r.state_id)
-        shapes.append((r.state_id, r.kind, ring, buf))
-    expected = set()
-    for s in sites.stream_sites(sites.site_catalog(raw)).collect():
-        px, py = laea(s.longitude, s.latitude)
-        key = tuple(s[c] for c in sites.SITE_COLUMNS)
+        shapes.append((r.state_id, r.kind, [laea(v.x, v.y) for v in r.boundary], buf))
+
+    def find(longitude, latitude):
+        px, py = laea(longitude, latitude)
         hits = [sid for sid, _, ring, _ in shapes if inside(px, py, ring)]
-        if not hits:
-            terr = sorted((ring_dist(px, py, ring), sid) for sid, kind, ring, buf in shapes
-                          if kind == "territory" and buf is not None and ring_dist(px, py, ring) <= buf)
-            main = sorted((ring_dist(px, py, ring), sid) for sid, kind, ring, buf in shapes
-                          if kind == "mainland" and ring_dist(px, py, ring) <= buf)
-            hits = [terr[0][1]] if terr else ([main[0][1]] if main else [])
-        expected |= {key + (h,) for h in hits}
-    got = {tuple(r) for r in sites.stream_sites_by_state(raw).collect()}
-    assert got == expected
+        for kind in ("territory", "mainland"):
+            near = sorted((d, sid) for sid, k, ring, buf in shapes if k == kind and buf is not None and (d := ring_dist(px, py, ring)) <= buf)
+            hits = hits or [sid for _, sid in near[:1]]
+        return hits
+
+    return find
+
+
+def test_state_assignment_matches_brute_force(raw, states_at):
+    stream = [tuple(s[c] for c in sites.SITE_COLUMNS) + (states_at(s.longitude, s.latitude), s)
+              for s in sites.stream_sites(sites.site_catalog(raw)).collect()]
+    assert {tuple(r) for r in sites.stream_sites_by_state(raw).collect()} == {(*s[:-2], h) for s in stream for h in s[-2]}
+
+    outside = [s[-1] for s in stream if not s[-2]]
+    assert sorted(tuple(r) for r in sites.sites_outside_states(raw).collect()) == sorted({
+        (s.site_id, s.site_type, s.latitude, s.longitude, s.source) for s in outside})
+    mended = {(s.site_id, s.latitude, s.longitude, -s.longitude, h) for s in outside for h in states_at(-s.longitude, s.latitude)}
+    found = sites.sites_with_reversed_longitude(raw).select("site_id", "latitude", "longitude", "fixed_longitude", "state_id").collect()
+    assert {tuple(r) for r in found} == mended and mended
 
 
 def test_nearest_reach_matches_brute_force(spark, raw):
@@ -240,3 +251,32 @@ def test_outlet_site_counts_brute_force(spark):
     )
     got = sorted(tuple(r) for r in network.outlet_site_counts(matches, outlets).collect())
     assert got == [(1, 3, 2), (4, 1, 1)]
+
+
+def test_fine_outlines_give_the_same_answers(spark):
+    """Wavy made-up outlines of 10,000 vertices: containment and near distances equal a test against every edge."""
+    t = np.linspace(0, 2 * np.pi, 10_001)
+    radius = 60_000 + 9_000 * np.sin(7 * t) + 700 * np.sin(900 * t)
+    rings = {n: np.column_stack([x + radius * np.cos(t), y + radius * np.sin(t)]) for n, x, y in (("a", 0, 0), ("b", 90_000, 20_000))}
+    shapes = spark.createDataFrame(
+        [(n, 5_000.0, [{"x": float(x), "y": float(y)} for x, y in ring]) for n, ring in rings.items()],
+        "name string, buffer double, ring array<struct<x: double, y: double>>")
+    rng = np.random.default_rng(5)
+    points = rng.uniform([-90_000, -90_000], [180_000, 110_000], (400, 2))
+    rows = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "id int, px double, py double")
+    found = {(r.id, r.name): (r.inside, r.distance) for r in shape_candidates(rows, shapes, 20_000.0).collect()}
+    assert {i for i, _ in found} == set(range(400))
+    for name, ring in rings.items():
+        a, b = ring[:-1], ring[1:]
+        for i, p in enumerate(points):
+            straddles = (a[:, 1] > p[1]) != (b[:, 1] > p[1])
+            at = (b[straddles, 0] - a[straddles, 0]) * (p[1] - a[straddles, 1]) / (b[straddles, 1] - a[straddles, 1]) + a[straddles, 0]
+            inside = bool((p[0] < at).sum() % 2)
+            along = np.clip(((p - a) * (b - a)).sum(axis=1) / ((b - a) ** 2).sum(axis=1), 0, 1)[:, None]
+            distance = np.sqrt(((a + along * (b - a) - p) ** 2).sum(axis=1)).min()
+            got_inside, got_distance = found.get((i, name), (False, None))
+            assert got_inside == inside, (i, name)
+            if distance <= 5_000:
+                assert abs(got_distance - distance) < 1e-6
+            else:
+                assert got_distance is None or got_distance > 5_000
