@@ -15,6 +15,7 @@ from hydrotemp.functions.geometry import (
     laea_xy, line_bbox, line_meets_box, point_distance, point_vertex_distance, unproject_line,
 )
 from hydrotemp.operators.contraction import upstream_totals
+from hydrotemp.operators.distances import downstream_pairs
 from hydrotemp.operators.graph import follow_to_root
 from hydrotemp.operators.spatial import nearest_line
 from hydrotemp.plans.sites import stream_sites_by_state
@@ -204,6 +205,14 @@ def reach_stream_order(reaches: DataFrame) -> DataFrame:
         F.col("weight").alias("upstream_length"))
 
 
+def reach_river_distances(reaches: DataFrame) -> DataFrame:
+    """River distance (metres) between the lower ends of every two reaches of which one flows into the other."""
+    edges = network_edges(reaches).select(F.col("seg_id").alias("node"), F.col("to_seg").alias("next"),
+                                          F.col("shape_length").alias("weight"))
+    return downstream_pairs(edges).select(F.col("up").alias("up_seg_id"), F.col("down").alias("down_seg_id"),
+                                          F.col("steps").alias("n_steps"), F.col("distance").alias("distance_m"))
+
+
 def outlet_site_counts(matches: DataFrame, outlets: DataFrame) -> DataFrame:
     """Per river system (network outlet): matched sites and the reaches that carry them.
 
@@ -370,6 +379,10 @@ def reach_stream_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_stream_order(read_table(spark, data_dir, "reaches"))
 
 
+def reach_river_distances_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach_river_distances(read_table(spark, data_dir, "reaches"))
+
+
 def reach_outlets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_outlets(read_table(spark, data_dir, "reaches"))
 
@@ -445,3 +458,15 @@ def distance_bins_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reaches_near_reach_table(spark: SparkSession, data_dir: str, seg_id: int | None = None) -> DataFrame:
     return reaches_near_reach(read_table(spark, data_dir, "reaches"), seg_id)
+
+
+# Reference SQL (DuckDB) for networks without cycles.
+REACH_RIVER_DISTANCES_SQL = """
+WITH RECURSIVE way AS (
+  SELECT r.seg_id AS up_seg_id, d.seg_id AS down_seg_id, 1 AS n_steps, d.shape_length AS distance_m, d.to_seg
+  FROM reaches r JOIN reaches d ON r.to_seg = d.seg_id
+  UNION ALL
+  SELECT up_seg_id, d.seg_id, n_steps + 1, distance_m + d.shape_length, d.to_seg
+  FROM way JOIN reaches d ON way.to_seg = d.seg_id)
+SELECT up_seg_id, down_seg_id, n_steps, distance_m FROM way
+"""

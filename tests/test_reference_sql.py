@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrotemp.plans import combined, gauge, inventory, landing, logger, portal, regional, rejections, sites
+from hydrotemp.plans import combined, gauge, inventory, landing, logger, network, portal, regional, rejections, sites
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -43,6 +43,7 @@ CASES = {
     "portal_inventory_by_pull_window": (inventory.portal_inventory_by_pull_window_table,
                                         inventory.PORTAL_INVENTORY_BY_PULL_WINDOW_SQL),
     "rejected_observations": (rejections.rejected_observations_written, rejections.REJECTED_OBSERVATIONS_SQL),
+    "reach_river_distances": (network.reach_river_distances_table, network.REACH_RIVER_DISTANCES_SQL),
     "gauge_sensor_coverage": (gauge.gauge_sensor_coverage_table, gauge.GAUGE_SENSOR_COVERAGE_SQL),
 }
 
