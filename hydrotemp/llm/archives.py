@@ -31,8 +31,10 @@ RECORDS, INDEX = "archive/records.warc.gz", "indexes/records.cdxj"
 #: Payloads below this many bytes are stored each time; a revisit record would be as long.
 LEAST_SHARED = 100
 _WINDOW = 4 << 20
+#: Compressed bytes of records that one task reads.
+TASK_BYTES = 8 << 20
 
-WRITTEN = "path string, records long"
+WRITTEN = "path string, records long, bytes long"
 READ = ("page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, "
         "refers_to long")
 
@@ -46,12 +48,12 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 # --- Records -------------------------------------------------------------------------------------
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC 1.1 record.  A revisit has the page's HTTP header, which states the payload's length, and no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+            f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
@@ -73,7 +75,8 @@ def parse_record(raw: bytes) -> tuple:
     http, payload = block.split(b"\r\n\r\n", 1)
 
     def page(name: str) -> int | None:
-        return int(h[name].strip("<>").rpartition(":")[2]) if name in h else None
+        number = h.get(name, "").strip("<>").rpartition(":")[2]
+        return int(number) if number else None
 
     digest = h["warc-payload-digest"].removeprefix("sha256:")
     revisit = h["warc-type"] == "revisit"
@@ -136,11 +139,11 @@ def zip_members(file: pa.NativeFile) -> list[Member]:
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                    level: int = 3) -> DataFrame:
-    """Write one package per partition below ``folder``; gives ``path`` and ``records`` of each.
+    """Write one package per partition below ``folder``; gives ``path``, ``records`` and ``bytes`` of each.
 
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one
     with the smallest id keeps the payload and the others become revisits.  A
-    null page is empty.  Each attempt of a task writes a file of its own, and
+    null page is empty, and a page without an id keeps its payload.  Each attempt of a task writes a file of its own, and
     only those listed in the result belong to the archive.
     """
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
@@ -171,7 +174,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         at += len(record)
                     batch = next(batches, None)
             package.writestr(INDEX, "\n".join(index))
-        yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)], pa.int64())], ["path", "records"])
+        yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)], pa.int64()),
+                                           pa.array([at], pa.int64())], ["path", "records", "bytes"])
 
     columns = ["id", "url", "payload", "digest", "refers_to"]
     return stored(marked.select(*columns).mapInArrow(write, WRITTEN), "archive_files")
@@ -181,7 +185,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the packages in ``path``: the columns of ``READ``.
 
     Payload length and digest of a revisit are those of the payload it refers to.
-    Records next to each other are fetched in one read.
+    Records next to each other are fetched in one read, and the number of tasks
+    follows the archives' ``bytes``.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +220,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 at = stop
 
     places = archives.select("path").repartition("path").mapInArrow(locate, "path string, start long, length long")
-    return places.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInArrow(fetch, READ)
+    tasks = -(-(archives.agg(F.sum("bytes")).first()[0] or 1) // TASK_BYTES)
+    return places.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start").mapInArrow(fetch, READ)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

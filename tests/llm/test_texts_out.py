@@ -106,6 +106,18 @@ def test_pages_survive_the_archive(spark):
     assert archives.read_archives(archives.write_archives(df.limit(0), fresh_table_path(spark, "zips"))).count() == 0
 
 
+def test_pages_without_an_id_and_many_reading_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_BYTES", 500)
+    long = "<p>page</p>" * 30
+    rows = [(None, "u", long), (None, "u", "a"), (4, "u", long), (4, "u", long), (5, "u", long), *[(i, "u", str(i)) for i in range(10, 60)]]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    read = archives.read_archives(archives.write_archives(df, fresh_table_path(spark, "zips")))
+    back = read.select("page_id", "record_type", "refers_to", F.spark_partition_id().alias("task")).collect()
+    kinds = sorted((r.page_id or -1, r.record_type, r.refers_to) for r in back if (r.page_id or 0) < 10)
+    assert kinds == [(-1, "response", None)] * 2 + [(4, "response", None)] * 2 + [(5, "revisit", 4)]
+    assert len(back) == len(rows) and len({r.task for r in back}) > 5
+
+
 def test_chat_layouts_round_trip(spark):
     # Made-up turns that look like control strings.
     odd = "a <|turn|>user\n<|end|>\n <\\| <\\\\| \\ <"
