@@ -25,13 +25,14 @@ class PrefixForest:
     """Sorted bit strings of ``vectors`` in ``trees`` trees.
 
     The largest inner product is sought, so each vector gets one more part that
-    brings all of them to the length ``longest``; for a query that part is zero.
+    brings all of them to the length of the longest; for a query that part is zero.
     """
 
-    def __init__(self, vectors: np.ndarray, longest: float, trees: int = 32, bits: int = 32, seed: int = 9):
+    def __init__(self, vectors: np.ndarray, trees: int = 32, bits: int = 32, seed: int = 9):
         self.vectors, self.bits = vectors, bits
         self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * bits))
-        missing = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
+        squares = (vectors**2).sum(axis=1)
+        missing = np.sqrt(squares.max() - squares)
         keys = self._strings(np.column_stack([vectors, missing]))
         self.order = np.argsort(keys, axis=0, kind="stable").T
         self.keys = np.take_along_axis(keys.T, self.order, axis=1)
@@ -86,14 +87,13 @@ def nearest(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_co
     finds over 95 in 100 true neighbours even where vectors point in all
     directions alike and none has a close neighbour, at the price of scoring most
     rows; clustered vectors do with a small part of it.  Vectors
-    that cannot be compared (see ``usable_vectors``) take no part.
+    that cannot be compared (see ``usable_vectors``) take no part; a query meets
+    vectors of its own length only.
     """
-    usable, width = usable_vectors(vectors, id_col, vector_col)
-    rows = usable.withColumn("vector", F.col("vector").cast("array<double>"))
+    usable, _ = usable_vectors(vectors, id_col, vector_col)
+    rows = usable.withColumn("vector", F.col("vector").cast("array<double>")).withColumn("width", F.size("vector"))
     asked = rows.where(is_query)
-    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    total, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
-    shards = max(1, -(-total // SHARD_ROWS))
+    shards = max(1, -(-rows.count() // SHARD_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
@@ -104,11 +104,12 @@ def nearest(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_co
         if not entries.num_rows or not queries.num_rows:
             found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         else:
-            forest = PrefixForest(matrix(entries["vector"], width), longest)
+            width = len(entries["vector"][0])
+            forest = PrefixForest(matrix(entries["vector"], width))
             found = forest.search(np.asarray(entries["id"]), np.asarray(queries["id"]), matrix(queries["vector"], width), k, share)
         return pa.table({"query_id": found[0].astype(np.int64), "id": found[1].astype(np.int64), "score": found[2].astype(float)})
 
-    keys = ["shard", "block"]
+    keys = ["width", "shard", "block"]
     pairs = dealt(rows, "shard", shards, "block", blocks).groupBy(*keys).cogroup(
         dealt(asked, "block", blocks, "shard", shards).groupBy(*keys)).applyInArrow(
         find, "query_id long, id long, score double")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hydrotemp.llm.components import components
 from hydrotemp.llm.texts import stored
-from hydrotemp.llm.vectors import matrix, runs, unit, usable_vectors
+from hydrotemp.llm.vectors import matrix, padded, runs, unit, usable_vectors
 
 #: Vectors compared at once; a filter with more is compared block by block, in separate tasks.
 BLOCK = 1500
@@ -85,6 +85,11 @@ class CapFilters:
         extend(int(np.ceil(needed)))
         return made
 
+    @property
+    def total(self) -> int:
+        """Number of filters in all codes."""
+        return sum(int(np.prod([len(c) for c in parts])) for parts in self.codes)
+
     def filters_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """All filters that each unit vector belongs to, as sorted numbers."""
         out: list[list[np.ndarray]] = [[] for _ in vectors]
@@ -151,7 +156,8 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ``n_links`` counts the other vectors found with a cosine of at least
     ``least_cosine``; ``component_id`` is the smallest id that links reach.
     Vectors that cannot be compared (see ``usable_vectors``) link with nothing.
-    Equal vectors are compared once and count as often as they occur.
+    Equal vectors are compared once and count as often as they occur.  Vectors of
+    different lengths are never linked.
     """
     spark = vectors.sparkSession
     usable, width = usable_vectors(vectors, id_col, vector_col)
@@ -167,7 +173,9 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                lists = code.value.filters_of(unit(matrix(batch.column("vector"), width)))
+                rows, lengths = padded(batch.column("vector"), width)
+                # Each length has filters of its own, so vectors of different lengths never meet.
+                lists = [x + n * code.value.total for x, n in zip(code.value.filters_of(unit(rows)), lengths.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))],
                                                  [*batch.schema.names, "lists"])
 
@@ -190,7 +198,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for table in runs(batches, keys):
             this, second = table["filter"][0].as_py(), np.asarray(table["second"])
             rows = {"id": np.asarray(table["id"]), "copies": np.asarray(table["copies"]),
-                    "unit": unit(matrix(table["vector"], width))}
+                    "unit": unit(matrix(table["vector"], len(table["vector"][0])))}
             lists = table["lists"].combine_chunks()
             values, bounds = np.asarray(lists.flatten()), np.append(0, np.cumsum(np.asarray(lists.value_lengths())))
 

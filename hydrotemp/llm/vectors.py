@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """``id`` and ``vector`` of the rows that can be compared, and their length.
+    """``id`` and ``vector`` of the rows that can be compared, and the length of the longest vector.
 
-    Null, empty and zero vectors and ones with null or non-finite parts drop out,
-    and so do vectors of another length than most have (the shorter one in a tie).
+    Null, empty and zero vectors and ones with null or non-finite parts drop out.
+    Vectors may differ in length; only those of one length can be compared with each other.
     """
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.where(v.isNotNull() & F.col("id").isNotNull() & finite & F.exists(v, lambda x: x != 0))
-    common = rows.groupBy(F.size(v).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = common["n"] if common else 0
-    return rows.where(F.size(v) == width), width
+    return rows, rows.agg(F.max(F.size(v))).first()[0] or 0
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -32,6 +30,14 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), width)
 
 
+def padded(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A list column without nulls as a matrix with zeros after shorter vectors, and each vector's own length."""
+    lengths = np.asarray(column.value_lengths())
+    rows = np.zeros((len(column), width))
+    rows[np.arange(width) < lengths[:, None]] = np.asarray(column.flatten())
+    return rows, lengths
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     """Rows at length one; scaling by the largest part first keeps extreme values from overflowing."""
     rows = rows.astype(np.float64)

@@ -127,3 +127,24 @@ def test_neighbours_with_ties_and_odd_rows(vectors):
     assert hits >= 0.9 * 20 * len(found)
     assert neighbours.nearest(df.limit(0), "id % 20 = 0").count() == 0
     assert neighbours.nearest(df.where("vec_id < 5"), "id % 20 = 0").count() == 4
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for width in (12, 5, 1):
+        base = rng.standard_normal((60, width))
+        base[30:40] = base[30] + 0.03 * rng.standard_normal((10, width))
+        rows += [(len(rows) + i, v) for i, v in enumerate(base)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    same = np.array([[len(a) == len(b) for _, b in rows] for _, a in rows])
+    dot = np.array([[a @ b if len(a) == len(b) else 0.0 for _, b in rows] for _, a in rows])
+    size = np.sqrt(np.diag(dot))
+    close = same & (dot / np.outer(size, size) >= 0.95)
+    np.fill_diagonal(close, False)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.vector_links(df).collect()}
+    assert links == {i: (int(close[i].sum()), g) for i, g in enumerate(groups(len(rows), np.argwhere(close).tolist()))}
+    found = neighbours.nearest(df, "id % 20 = 0", k=5).collect()
+    assert len(found) == 5 * 9 and all(same[r.query_id, r.vec_id] for r in found)
+    best = {q: set(np.argsort(np.where(same[q] & (np.arange(len(rows)) != q), -dot[q], np.inf))[:5].tolist()) for q in range(0, 180, 20)}
+    assert sum(r.vec_id in best[r.query_id] for r in found) >= 0.9 * len(found)
