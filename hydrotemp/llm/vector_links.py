@@ -175,7 +175,8 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 batch = whole.slice(start, 500)
                 rows, lengths = padded(batch.column("vector"), width)
                 # Each length has filters of its own, so vectors of different lengths never meet.
-                lists = [x + n * code.value.total for x, n in zip(code.value.filters_of(unit(rows)), lengths.tolist(), strict=True)]
+                firsts = lengths * code.value.total
+                lists = [x + first for x, first in zip(code.value.filters_of(unit(rows)), firsts, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))],
                                                  [*batch.schema.names, "lists"])
 
