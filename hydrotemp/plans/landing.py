@@ -87,7 +87,7 @@ def cleaning_drop_report(results: DataFrame, inventory_rows: DataFrame, logger_v
 
 def cleaning_drop_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_drop_report(
-        typed_results(read_table(spark, data_dir, "wq_results")),
+        typed_results(read_table(spark, data_dir, "wq_results"), columns=portal.RULE_COLUMNS),
         read_table(spark, data_dir, "wq_inventory"),
         read_table(spark, data_dir, "logger_values"),
     )

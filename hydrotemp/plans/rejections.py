@@ -37,7 +37,7 @@ def _range_rule(passes: Column) -> Column:
 def tagged_results(raw: RawTables) -> DataFrame:
     """Portal results at stream sites, tagged by the screen and the date rule and stored for their two readers."""
     results = typed_results(raw.wq_results, keep_depths=True)
-    tagged = portal.with_date_case(portal.stream_results(results, raw.wq_inventory), portal.screen_or_date_case())
+    tagged = portal.tagged_results(results, raw.wq_inventory)
     path = write_table(tagged, fresh_table_path(tagged.sparkSession, "tagged_portal_results"))
     return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
 
