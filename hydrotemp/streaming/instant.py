@@ -52,14 +52,15 @@ def land_readings(batch: DataFrame, batch_id: int, table_dir: str) -> tuple[Data
     """Write the batch's new readings, each (site_no, dateTime) once; returns them and their months."""
     spark = batch.sparkSession
     path = f"{table_dir}/batch_id={batch_id}"
-    fresh = batch.dropDuplicates(["site_no", "dateTime"]).withColumn(
-        "obs_month", F.date_format(utc_date("dateTime"), "'m'yyyy-MM"))
+    month = F.date_format(utc_date("dateTime"), "'m'yyyy-MM")
     # A list of months is bounded by the calendar, not by the readings.
-    months = [r[0] for r in fresh.select("obs_month").distinct().collect()]
+    months = [r[0] for r in batch.select(month).distinct().collect()]
+    fresh = batch.dropDuplicates(["site_no", "dateTime"]).withColumn("obs_month", month)
     earlier = _landed(spark, table_dir, batch_id, months) if batch_id > 0 else None
     if earlier is not None:
         fresh = fresh.join(earlier.select("site_no", "dateTime"), ["site_no", "dateTime"], "left_anti")
-    fresh.write.mode("overwrite").partitionBy("obs_month").parquet(path)
+    # Each month lands in few files; otherwise every task would write one per month.
+    fresh.hint("rebalance", "obs_month").write.mode("overwrite").partitionBy("obs_month").parquet(path)
     if not months:
         return batch.limit(0), months
     return spark.read.schema(fresh.schema).parquet(path), months

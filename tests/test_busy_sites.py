@@ -1,11 +1,15 @@
-"""Busy sites are shared among tasks."""
+"""Busy sites are shared among tasks, and readings land in few files."""
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.plans import portal
+from hydrotemp.streaming.instant import land_readings
 
 
 @pytest.fixture
@@ -31,3 +35,13 @@ def test_results_of_one_site_are_shared_among_tasks(spark, long_lists):
     per_task = portal.stream_results(results, inventory).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 390
     assert max(r["count"] for r in per_task) < 200
+
+
+def test_a_month_lands_in_one_file(spark, long_lists, tmp_path):
+    start = dt.datetime(2020, 1, 1, 12)
+    readings = spark.createDataFrame([(f"{i % 9}", start + dt.timedelta(days=i), float(i)) for i in range(60)],
+                                     "site_no string, dateTime timestamp, Wtemp_Inst double")
+    landed, months = land_readings(readings, 0, str(tmp_path / "readings"))
+    assert landed.count() == 60 and sorted(months) == ["m2020-01", "m2020-02"]
+    files = [p.parent.name for p in Path(tmp_path).rglob("*.parquet") if p.is_file()]
+    assert sorted(files) == ["obs_month=m2020-01", "obs_month=m2020-02"]
