@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hydrotemp.plans import portal
+from hydrotemp.plans import gauge, portal
 from hydrotemp.streaming.instant import land_readings
 
 
@@ -45,3 +47,16 @@ def test_a_month_lands_in_one_file(spark, long_lists, tmp_path):
     assert landed.count() == 60 and sorted(months) == ["m2020-01", "m2020-02"]
     files = [p.parent.name for p in Path(tmp_path).rglob("*.parquet") if p.is_file()]
     assert sorted(files) == ["obs_month=m2020-01", "obs_month=m2020-02"]
+
+
+def test_readings_are_shuffled_before_they_become_a_row_per_sensor(spark):
+    readings = spark.createDataFrame(
+        [("1", dt.datetime(2020, 1, 1, 12), 5.0, 6.0)] * 2,
+        "site_no string, dateTime timestamp, Wtemp_Inst double, Pier_Wtemp_Inst double")
+    daily = gauge.daily_from_instant(readings)
+    assert sorted((r.location_info or "", r.Mean_temperature, r.n_obs) for r in daily.collect()) == [("", 5.0, 1), ("Pier", 6.0, 1)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        gauge.daily_from_instant(readings).explain()
+    # A plan lists its last step first.
+    assert plan.getvalue().index("Generate") < plan.getvalue().index("Exchange")
