@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrotemp.functions.temperature import has_outlier_part
+from hydrotemp.operators.parts import dealt, part_count
 from hydrotemp.plans.combined import combined_daily
 from hydrotemp.plans.qaqc import qaqc_rows
 from hydrotemp.plans.sites import stream_sites_by_state
@@ -47,7 +48,9 @@ def warmest_weeks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both feed the outlier check and the maxima.
     sites = stored(stream_sites_by_state(raw), "stream_sites")
     daily = stored(combined_daily(raw), "combined_daily")
-    return warmest_weeks(daily_maxima(daily, sites, qaqc_rows(daily, sites, sites_stored=True)))
+    parts = part_count(daily)
+    maxima = daily_maxima(daily, sites, qaqc_rows(dealt(daily, parts, "site_id"), sites, sites_stored=True))
+    return warmest_weeks(dealt(maxima, parts, "site_id"))
 
 
 # Reference SQL (DuckDB) over the products combined_daily, stream_sites and qaqc as views.
