@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined
+from hydrotemp.plans import combined, portal
+from hydrotemp.sources.portal import typed_results
+from hydrotemp.sources.tables import SCHEMAS
 
 
 def daily_rows(spark, n: int):
@@ -34,3 +37,32 @@ def test_a_regional_row_stays_when_its_equal_portal_row_yields_to_the_gauge(spar
                                   row("wqp", 1.0)], schema).withColumn("date", F.lit("2020-01-01").cast("date"))
     found = combined.combine_union(rows.select(*combined.DAILY_COLUMNS), 1).select("mean_temp_degC", "source").collect()
     assert sorted(map(tuple, found)) == [(1.0, "nwis_uv"), (2.0, "norwest")]
+
+
+@pytest.fixture
+def long_site_list(spark, monkeypatch):
+    """Small parts, and a list of sites that counts as too long to broadcast."""
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 500)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield spark.range(1000).select(F.concat(F.lit("s"), "id").alias("MonitoringLocationIdentifier"),
+                                   F.lit("Stream").alias("ResolvedMonitoringLocationTypeName"))
+    spark.conf.set(name, before)
+
+
+def portal_rows(spark, n: int):
+    row = {"ResultIdentifier": F.col("id"), "MonitoringLocationIdentifier": F.concat(F.lit("s"), F.col("id") % 1000),
+           "ActivityStartDate": F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") / 1000).cast("int")),
+           "ActivityMediaName": F.lit("Water"), "ResultMeasureValue": F.lit("9.5"), "ResultMeasure_MeasureUnitCode": F.lit("deg C")}
+    return spark.range(n).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["wq_results"]])
+
+
+def assert_shared(rows, n: int):
+    found = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == n
+    assert max(r["count"] for r in found) <= 3 * 500
+
+
+def test_tagged_results_stay_in_their_parts_where_they_meet_the_sites(spark, long_site_list):
+    assert_shared(portal.tagged_results(typed_results(portal_rows(spark, 20_000)), long_site_list), 20_000)
