@@ -66,3 +66,8 @@ def assert_shared(rows, n: int):
 
 def test_tagged_results_stay_in_their_parts_where_they_meet_the_sites(spark, long_site_list):
     assert_shared(portal.tagged_results(typed_results(portal_rows(spark, 20_000)), long_site_list), 20_000)
+
+
+def test_stream_results_stay_in_their_parts_where_they_meet_the_sites(spark, long_site_list):
+    results = typed_results(portal_rows(spark, 20_000), columns=["site_id", "start_date", "characteristic"])
+    assert_shared(portal.stream_results(results, long_site_list), 20_000)
