@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +74,14 @@ def test_tagged_results_stay_in_their_parts_where_they_meet_the_sites(spark, lon
 def test_stream_results_stay_in_their_parts_where_they_meet_the_sites(spark, long_site_list):
     results = typed_results(portal_rows(spark, 20_000), columns=["site_id", "start_date", "characteristic"])
     assert_shared(portal.stream_results(results, long_site_list), 20_000)
+
+
+def test_site_days_are_grouped_in_parts_of_their_share(spark, long_site_list):
+    raw = portal_rows(spark, 20_000)
+    days = portal.stream_site_days(raw, long_site_list, parts.part_count(raw))
+    assert_shared(days, 20_000)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        days.explain()
+    # Readings are dealt out by site and date alone; a shuffle of the grouping would have its own sizes.
+    assert not [line for line in plan.getvalue().splitlines() if "Exchange" in line and "stat_based" in line]
