@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrotemp.operators.parts import part_count
 from hydrotemp.plans import combined, gauge, logger, portal, regional
 from hydrotemp.session import fresh_table_path
 from hydrotemp.sources.logger import attach_locations, logger_site_id
@@ -47,9 +48,9 @@ def tagged_daily(raw: RawTables, results: DataFrame) -> DataFrame:
 
     ``results`` is ``tagged_results`` output.  As in the products, repeated regional rows count once.
     """
-    gauges = _tagged(gauge.unscreened_daily(raw.gauge_daily_wide, raw.gauge_instant), "gauge", _range_rule(gauge.range_passes()),
+    gauges = _tagged(gauge.unscreened_daily(raw.gauge_daily_wide, raw.gauge_instant, part_count(raw.gauge_instant)), "gauge", _range_rule(gauge.range_passes()),
                      F.concat(F.lit(combined.GAUGE_PREFIX), F.col("site_no")), "Date", "Mean_temperature")
-    surface = _tagged(portal.unscreened_daily(portal.dated_rows(results)), "portal", _range_rule(portal.range_passes()),
+    surface = _tagged(portal.unscreened_daily(portal.dated_rows(results), part_count(results)), "portal", _range_rule(portal.range_passes()),
                       F.col("site_id"), "date", "mean_temp_degC")
     converted = logger.convert_fahrenheit_series(raw.logger_values.distinct())
     loggers = _tagged(attach_locations(converted, raw.logger_series, raw.logger_locations), "logger", logger.rejected_by(),

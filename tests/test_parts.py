@@ -85,3 +85,9 @@ def test_site_days_are_grouped_in_parts_of_their_share(spark, long_site_list):
         days.explain()
     # Readings are dealt out by site and date alone; a shuffle of the grouping would have its own sizes.
     assert not [line for line in plan.getvalue().splitlines() if "Exchange" in line and "stat_based" in line]
+
+
+def test_unscreened_site_days_are_grouped_in_parts_of_their_share(spark, long_site_list):
+    raw = portal_rows(spark, 20_000)
+    resolved = portal.resolved_results(typed_results(raw, keep_depths=True), long_site_list)
+    assert_shared(portal.unscreened_daily(resolved, parts.part_count(raw)), 20_000)
