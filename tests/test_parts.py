@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined, portal
+from hydrotemp.plans import combined, portal, qaqc
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 
@@ -91,3 +91,9 @@ def test_unscreened_site_days_are_grouped_in_parts_of_their_share(spark, long_si
     raw = portal_rows(spark, 20_000)
     resolved = portal.resolved_results(typed_results(raw, keep_depths=True), long_site_list)
     assert_shared(portal.unscreened_daily(resolved, parts.part_count(raw)), 20_000)
+
+
+def test_daily_rows_stay_in_their_parts_where_they_meet_their_peer_group(spark, long_site_list):
+    binned = daily_rows(spark, 20_000).withColumns(
+        {"site_type": F.col("source"), "lat_bin": F.length("site_id"), "lon_bin": F.length("site_id"), "doy_bin": F.dayofyear("date")})
+    assert_shared(qaqc.with_peer_stats(parts.dealt(binned, parts.part_count(binned), "site_id")), 20_000)
