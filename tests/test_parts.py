@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined, portal, qaqc
+from hydrotemp.plans import combined, logger, portal, qaqc, regional
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 
@@ -54,6 +54,10 @@ def long_site_list(spark, monkeypatch):
     spark.conf.set(name, before)
 
 
+def table_rows(spark, name: str, n: int, **row):
+    return spark.range(n).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+
 def portal_rows(spark, n: int):
     row = {"ResultIdentifier": F.col("id"), "MonitoringLocationIdentifier": F.concat(F.lit("s"), F.col("id") % 1000),
            "ActivityStartDate": F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") / 1000).cast("int")),
@@ -97,3 +101,21 @@ def test_daily_rows_stay_in_their_parts_where_they_meet_their_peer_group(spark,
     binned = daily_rows(spark, 20_000).withColumns(
         {"site_type": F.col("source"), "lat_bin": F.length("site_id"), "lon_bin": F.length("site_id"), "doy_bin": F.dayofyear("date")})
     assert_shared(qaqc.with_peer_stats(parts.dealt(binned, parts.part_count(binned), "site_id")), 20_000)
+
+
+def test_logger_values_are_grouped_in_parts_of_their_share(spark, long_site_list):
+    day = F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") / 1000).cast("int"))
+    values = table_rows(spark, "logger_values", 20_000, series_id=F.col("id") % 1000, date=day, mean=F.lit(9.5), min=F.lit(9.0), max=F.lit(10.0))
+    series = table_rows(spark, "logger_series", 1000, series_id=F.col("id"), location_id=F.col("id"))
+    places = table_rows(spark, "logger_locations", 1000, location_id=F.col("id"))
+    assert_shared(logger.logger_daily(values, series, places, parts=parts.part_count(values)), 20_000)
+
+
+def test_regional_rows_are_grouped_in_parts_of_their_share(spark, long_site_list):
+    typed = {"region": F.concat(F.lit("r"), F.col("id") % 2), "OBSPRED_ID": F.col("id") % 1000, "NorWeST_ID": F.col("id") % 1000,
+             "DailyMean": (F.col("id") % 19).cast("double")}
+    day = F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") / 100).cast("int"))
+    daily = table_rows(spark, "regional_daily", 20_000, **typed, SampleDate=day).withColumn("SampleDate", F.to_date("SampleDate"))
+    places = table_rows(spark, "regional_sites", 1000, region=F.concat(F.lit("r"), F.col("id") % 2), OBSPRED_ID=F.col("id"), UOM=F.when(F.col("id") % 3 > 0, "C"),
+                        Source=F.lit("s"))
+    assert_shared(regional.regional_daily(daily, places, parts.part_count(daily)), 20_000)
