@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined, logger, portal, qaqc, regional
+from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 
@@ -58,6 +58,13 @@ def table_rows(spark, name: str, n: int, **row):
     return spark.range(n).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
 
 
+def shuffles(rows) -> list[str]:
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        rows.explain()
+    return [line for line in plan.getvalue().splitlines() if "Exchange hashpartitioning" in line]
+
+
 def portal_rows(spark, n: int):
     row = {"ResultIdentifier": F.col("id"), "MonitoringLocationIdentifier": F.concat(F.lit("s"), F.col("id") % 1000),
            "ActivityStartDate": F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") / 1000).cast("int")),
@@ -119,3 +126,20 @@ def test_regional_rows_are_grouped_in_parts_of_their_share(spark, long_site_list
     places = table_rows(spark, "regional_sites", 1000, region=F.concat(F.lit("r"), F.col("id") % 2), OBSPRED_ID=F.col("id"), UOM=F.when(F.col("id") % 3 > 0, "C"),
                         Source=F.lit("s"))
     assert_shared(regional.regional_daily(daily, places, parts.part_count(daily)), 20_000)
+
+
+def test_rows_are_counted_per_site_before_they_meet_the_states(spark):
+    places = spark.createDataFrame([("s1", "wqp", "CO")], "site_id string, source string, state_id string")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        qaqc.flag_share_by_state(daily_rows(spark, 100), places).explain()
+    assert "count(1)" in plan.getvalue().split("Join", 1)[1]
+
+
+def test_sites_are_compared_with_the_states_in_several_tasks(spark):
+    places = spark.range(1000).select(F.concat(F.lit("s"), "id").alias("site_id"), F.lit("ST").alias("site_type"), F.lit(40.0).alias("latitude"),
+                                      F.lit(-105.0).alias("longitude"), F.lit("wqp").alias("source"), F.lit("o").alias("original_source"))
+    square = [(-110.0, 35.0), (-100.0, 35.0), (-100.0, 45.0), (-110.0, 45.0), (-110.0, 35.0)]
+    shapes = spark.createDataFrame([("CO", "c", "mainland", square)], SCHEMAS["state_shapes"])
+    found = sites.state_assignment(places, shapes).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 1 and sum(r["count"] for r in found) == 1000
