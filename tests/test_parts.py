@@ -128,6 +128,11 @@ def test_regional_rows_are_grouped_in_parts_of_their_share(spark, long_site_list
     assert_shared(regional.regional_daily(daily, places, parts.part_count(daily)), 20_000)
 
 
+def test_peer_groups_are_counted_where_the_rows_of_a_site_lie(spark):
+    binned = daily_rows(spark, 100).withColumns({k: F.lit(1) for k in qaqc.BIN_KEYS})
+    assert not [line for line in shuffles(qaqc.flag_by_bin(binned, 2)) if "site_id" in line and "doy_bin" in line]
+
+
 def test_rows_are_counted_per_site_before_they_meet_the_states(spark):
     places = spark.createDataFrame([("s1", "wqp", "CO")], "site_id string, source string, state_id string")
     plan = io.StringIO()
