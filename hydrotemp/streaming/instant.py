@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hydrotemp.functions.dates import utc_date
-from hydrotemp.plans.gauge import daily_from_instant
+from hydrotemp.operators import parts
+from hydrotemp.plans.gauge import daily_from_dealt, dealt_by_day
 from hydrotemp.sources.tables import merged_schema
 
 DAY_KEYS = ["site_no", "Date", "location_info"]
@@ -54,13 +55,20 @@ def land_readings(batch: DataFrame, batch_id: int, table_dir: str) -> tuple[Data
     path = f"{table_dir}/batch_id={batch_id}"
     month = F.date_format(utc_date("dateTime"), "'m'yyyy-MM")
     # A list of months is bounded by the calendar, not by the readings.
-    months = [r[0] for r in batch.select(month).distinct().collect()]
-    fresh = batch.dropDuplicates(["site_no", "dateTime"]).withColumn("obs_month", month)
+    arrived = dict(batch.groupBy(month).count().collect())
+    months, n_parts = list(arrived), parts.parts_for(sum(arrived.values()))
+    once = parts.dealt(batch, n_parts, "site_no", "dateTime").dropDuplicates(["site_no", "dateTime"])
+    fresh = once.withColumn("obs_month", month)
     earlier = _landed(spark, table_dir, batch_id, months) if batch_id > 0 else None
     if earlier is not None:
         fresh = fresh.join(earlier.select("site_no", "dateTime"), ["site_no", "dateTime"], "left_anti")
-    # Each month lands in few files; otherwise every task would write one per month.
-    fresh.hint("rebalance", "obs_month").write.mode("overwrite").partitionBy("obs_month").parquet(path)
+    # Each month lands in few files, as many as its readings fill; otherwise every task would write one per month.
+    files = F.lit(1)
+    for name, n in arrived.items():
+        if parts.parts_for(n) > 1:
+            files = F.when(F.col("obs_month") == name, parts.parts_for(n)).otherwise(files)
+    shared = parts.dealt(fresh.withColumn("_file", F.pmod(F.hash("site_no", "dateTime"), files)), n_parts, "obs_month", "_file")
+    shared.drop("_file").write.mode("overwrite").partitionBy("obs_month").parquet(path)
     if not months:
         return batch.limit(0), months
     return spark.read.schema(fresh.schema).parquet(path), months
@@ -83,13 +91,14 @@ def run_instant_daily(spark: SparkSession, source_dir: str, table_dir: str, chec
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh, months = land_readings(batch, batch_id, readings_dir)
-        days = fresh.select("site_no", utc_date("dateTime").alias("_day")).distinct()
+        days = fresh.select("site_no", utc_date("dateTime").alias("Date")).distinct()
         known = _landed(batch.sparkSession, readings_dir, batch_id + 1, months)
         if known is None:
             return
-        known = known.withColumn("_day", utc_date("dateTime")).join(days, ["site_no", "_day"], "left_semi")
-        daily_from_instant(known.drop("_day", "batch_id", "obs_month")).write.mode("overwrite").parquet(
-            f"{days_dir}/batch_id={batch_id}")
+        # The readings meet the touched days, and become days, in the same parts.  A semi-join would
+        # be moved before the dealing and leave parts sized by bytes; each day is listed once.
+        touched = dealt_by_day(known, parts=parts.part_count(known)).join(days, ["site_no", "Date"])
+        daily_from_dealt(touched).write.mode("overwrite").parquet(f"{days_dir}/batch_id={batch_id}")
 
     _run(read_reading_stream(spark, source_dir, files_per_trigger), write_batch, checkpoint_location)
 

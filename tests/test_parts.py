@@ -12,6 +12,7 @@ from hydrotemp.operators import parts
 from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
+from hydrotemp.streaming import instant
 
 
 def daily_rows(spark, n: int):
@@ -148,3 +149,13 @@ def test_sites_are_compared_with_the_states_in_several_tasks(spark):
     shapes = spark.createDataFrame([("CO", "c", "mainland", square)], SCHEMAS["state_shapes"])
     found = sites.state_assignment(places, shapes).groupBy(F.spark_partition_id()).count().collect()
     assert len(found) > 1 and sum(r["count"] for r in found) == 1000
+
+
+def test_a_month_of_many_readings_lands_in_several_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 500)
+    time = F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id"))
+    batch = table_rows(spark, "gauge_instant", 5000, site_no=F.col("id") % 10, dateTime=time, Wtemp_Inst=F.lit(9.5))
+    landed, months = instant.land_readings(batch, 0, str(tmp_path / "readings"))
+    found = landed.groupBy(F.input_file_name()).count().collect()
+    assert len(months) == 1 and sum(r["count"] for r in found) == 5000
+    assert max(r["count"] for r in found) <= 3 * 500
