@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrotemp.operators.parts import dealt, part_count
 from hydrotemp.sources.sinks import write_summary, write_table
 
 SITE_DAY = ["site_id", "date"]
@@ -29,12 +30,14 @@ def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     The content of a site-day is its set of times, temperatures and sources.  Equal
     rows are counted before the site-days are put together, so a list holds the
-    different rows of one site and day only.  Null sites, dates and values equal each other.
+    different rows of one site and day only.  Both happens where the rows of a site-day
+    lie, in parts sized by rows.  Null sites, dates and values equal each other.
     """
     def version(df: DataFrame, is_old: bool) -> DataFrame:
         return df.select(*SITE_DAY, F.struct("time", "source", *TEMPERATURES).alias("row"), F.lit(is_old).alias("is_old"))
 
-    rows = version(old, True).unionByName(version(new, False)).groupBy(*SITE_DAY, "row").agg(
+    both = dealt(version(old, True).unionByName(version(new, False)), part_count(old, new), *SITE_DAY)
+    rows = both.groupBy(*SITE_DAY, "row").agg(
         F.count_if("is_old").alias("n_old"), F.count_if(~F.col("is_old")).alias("n_new"))
     days = rows.groupBy(*SITE_DAY).agg(
         F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"),

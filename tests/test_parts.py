@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites
+from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites, versions
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 from hydrotemp.streaming import instant
@@ -142,6 +142,12 @@ def test_rows_are_counted_per_site_before_they_meet_the_states(spark):
     assert "count(1)" in plan.getvalue().split("Join", 1)[1]
 
 
+def test_versions_are_compared_where_the_rows_of_a_site_day_lie(spark):
+    rows = daily_rows(spark, 100)
+    found = shuffles(versions.product_changes(rows, rows))
+    assert len(found) == 1 and "row#" not in found[0]
+
+
 def test_sites_are_compared_with_the_states_in_several_tasks(spark):
     places = spark.range(1000).select(F.concat(F.lit("s"), "id").alias("site_id"), F.lit("ST").alias("site_type"), F.lit(40.0).alias("latitude"),
                                       F.lit(-105.0).alias("longitude"), F.lit("wqp").alias("source"), F.lit("o").alias("original_source"))
