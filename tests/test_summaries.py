@@ -126,6 +126,22 @@ def test_equal_daily_means_of_one_place_collapse(spark):
     assert rows(got) == [("s1", "low", 5.0, "ST", 40.0), ("s1", "up", 6.0, "ST", 40.0)]
 
 
+def test_the_first_of_equal_daily_means_stays(spark):
+    """Missing means are equal, as are -0.0 and 0.0; of equal rows the first by their other columns stays, nulls first."""
+    daily = spark.createDataFrame(
+        [("b", None), ("a", None), ("b", -0.0), (None, 0.0), ("a", 0.0)], "sub_location string, mean_temp_degC double",
+    ).selectExpr("'s1' site_id", "'u' source", "*", "date'2020-01-01' date", "CAST(NULL AS STRING) time", "1D min_temp_degC",
+                 "9D max_temp_degC", "1L n_obs", "CAST(NULL AS STRING) flag")
+    sites = spark.createDataFrame([("s1", "u", "ST", 40.0, -105.0), ("s1", "u", "ST", 40.00001, -105.0)],
+                                  "site_id string, source string, site_type string, latitude double, longitude double")
+    located = qaqc.located_daily(daily, sites)
+    got = {(r.sub_location, str(r.mean_temp_degC), r.latitude) for r in located.collect()}
+    assert got == {("a", "None", 40.0), (None, "0.0", 40.0)}
+    # The rows are not sorted a second time for a grouped minimum.
+    plan = located._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_daily_range_quantiles(spark):
     days = spark.range(1, 102).selectExpr(
         "date'2001-01-01' Date", "CAST(id AS DOUBLE) Max_temperature", "1D Min_temperature")
