warmest_weeks: find daily maxima in parts sized by rows

Symptom: the task that finds each site's daily maxima spills to disk.
Evidence: on 40 times the sf0.1 tables with a 3.3 GB heap for 8 tasks, one task got all 4.8 million rows, since adaptive execution sizes tasks by compressed bytes; event log: 47 MB spilled to disk, largest task 1384 MB.
Fix: maxima and outlier marks are dealt out together by site, in parts whose number grows with the rows. Grouping, outliers, the choice of sites and the weeks all run there, after one shuffle instead of three.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1803 s, shuffle 2.88 -> 2.64 GB, spill 1.03 -> 0.38 GB, read 1.40 -> 1.40 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 1850 -> 1414 MB; at 6 GB of input CPU 13488 -> 11870 s, shuffle 20.11 -> 18.27 GB, spill 25.28 -> 11.56 GB, read 11.01 -> 11.01 GB, longest task 964 -> 804 s, peak JVM execution memory of a task 3742 -> 3775 MB; with hot keys, at 1 GB of input CPU 4962 -> 3946 s, shuffle 2.79 -> 2.57 GB, spill 14.11 -> 6.53 GB, read 2.52 -> 2.52 GB, longest task 555 -> 373 s, peak JVM execution memory of a task 5004 -> 2387 MB.

@@ -18,12 +18,21 @@ WEEK_DAYS = 7
 TIE_DEGC = 0.000001
 
 
-def daily_maxima(daily: DataFrame, sites: DataFrame, qaqc: DataFrame) -> DataFrame:
-    """``value``, the highest maximum per stream site and date; dates without one or with an outlier are left out."""
-    known = daily.where(F.col("max_temp_degC").isNotNull()).join(sites.select("site_id").distinct(), "site_id", "left_semi")
-    marked = qaqc.where(has_outlier_part("flag")).select("site_id", "date").distinct()
-    return known.groupBy("site_id", "date").agg(F.max("max_temp_degC").alias("value")).join(
-        marked, ["site_id", "date"], "left_anti")
+def daily_maxima(daily: DataFrame, sites: DataFrame, qaqc: DataFrame, parts: int = 1) -> DataFrame:
+    """``value``, the highest maximum per stream site and date; dates without one or with an outlier are left out.
+
+    Maxima and outlier marks are dealt out together by site into ``parts``, so that one
+    shuffle serves all steps per site.
+    """
+    values = daily.where(F.col("max_temp_degC").isNotNull()).select(
+        "site_id", "date", F.col("max_temp_degC").alias("value"), F.lit(False).alias("outlier"))
+    marks = qaqc.where(has_outlier_part("flag")).select(
+        "site_id", "date", F.lit(None).cast("double").alias("value"), F.lit(True).alias("outlier"))
+    per_date = dealt(values.unionByName(marks), parts, "site_id").groupBy("site_id", "date").agg(
+        F.max("value").alias("value"), F.max("outlier").alias("outlier"))
+    # Sites are chosen last: before the grouping, the choice would be shuffled by itself, in parts sized by bytes.
+    return per_date.where(~F.col("outlier")).join(sites.select("site_id").distinct(), "site_id", "left_semi").select(
+        "site_id", "date", "value")
 
 
 def warmest_weeks(maxima: DataFrame) -> DataFrame:
@@ -49,8 +58,8 @@ def warmest_weeks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = stored(stream_sites_by_state(raw), "stream_sites")
     daily = stored(combined_daily(raw), "combined_daily")
     parts = part_count(daily)
-    maxima = daily_maxima(daily, sites, qaqc_rows(dealt(daily, parts, "site_id"), sites, sites_stored=True))
-    return warmest_weeks(dealt(maxima, parts, "site_id"))
+    qaqc = qaqc_rows(dealt(daily, parts, "site_id"), sites, sites_stored=True)
+    return warmest_weeks(daily_maxima(daily, sites, qaqc, parts))
 
 
 # Reference SQL (DuckDB) over the products combined_daily, stream_sites and qaqc as views.

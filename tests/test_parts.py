@@ -6,10 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hydrotemp.operators import parts
-from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites, versions
+from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites, versions, warm_weeks
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 from hydrotemp.streaming import instant
@@ -142,6 +143,13 @@ def test_rows_are_counted_per_site_before_they_meet_the_states(spark):
     assert "count(1)" in plan.getvalue().split("Join", 1)[1]
 
 
+def test_highest_maxima_are_found_in_parts_of_their_share(spark, long_site_list):
+    day = F.date_add(F.lit("2001-01-01").cast("date"), (F.row_number().over(Window.partitionBy("site_id").orderBy("mean_temp_degC"))))
+    daily = daily_rows(spark, 20_000).withColumns({"date": day, "max_temp_degC": F.lit(9.5)})
+    places = long_site_list.select(F.col("MonitoringLocationIdentifier").alias("site_id"))
+    assert_shared(warm_weeks.daily_maxima(daily, places, daily, parts.part_count(daily)), 20_000)
+
+
 def test_versions_are_compared_where_the_rows_of_a_site_day_lie(spark):
     rows = daily_rows(spark, 100)
     found = shuffles(versions.product_changes(rows, rows))

@@ -36,6 +36,17 @@ def test_weeks_across_new_year_ties_and_gaps(spark):
     assert [tuple(r) for r in found] == [("a", 2001, 3, 10.0, dt.date(2001, 1, 3))]
 
 
+def test_dates_with_an_outlier_or_without_a_maximum_have_none(spark):
+    first, second, third = (dt.date(2001, 5, d) for d in (1, 2, 3))
+    daily = spark.createDataFrame(
+        [("a", first, 9.0), ("a", first, 11.0), ("a", first, None), ("a", second, 12.0), ("a", third, None), ("other", first, 5.0), (None, first, 5.0)],
+        "site_id string, date date, max_temp_degC double")
+    qaqc = spark.createDataFrame([("a", first, "P"), ("a", first, None), ("a", second, "P; o"), ("a", second, None), ("a", third, "o")],
+                                 "site_id string, date date, flag string")
+    sites = spark.createDataFrame([("a",), ("a",), (None,)], "site_id string")
+    assert [tuple(r) for r in warm_weeks.daily_maxima(daily, sites, qaqc).collect()] == [("a", first, 11.0)]
+
+
 def test_changes_between_versions(spark):
     schema = ("site_id string, date date, time string, mean_temp_degC double, min_temp_degC double, max_temp_degC double, "
               "source string")
