reach_daily_temperatures: match and average in parts sized by rows

Symptom: matching sites to reaches spills to disk, and averaging the days of a reach holds millions of rows in a task.
Evidence: on 40 times the sf0.1 tables (10 times for reaches) with a 3.3 GB heap for 8 tasks, every piece of a reach was listed under all cells near it, 3.5 million rows, of which one task sorted 2.6 million; the averages then took four shuffles in parts sized by compressed bytes; event log: 38 MB spilled to disk, largest task 780 MB.
Fix: pieces are listed under the cells they touch and sites under the four cells within the radius. Pieces meet sites, and a site's days are averaged, in parts whose number grows with the rows, the latter after one shuffle instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1763 -> 1638 s, shuffle 4.38 -> 3.36 GB, spill 0.65 -> 0.43 GB, read 1.95 -> 2.07 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 2320 -> 1019 MB; at 6 GB of input CPU 14385 -> 13599 s, shuffle 32.31 -> 24.14 GB, spill 24.51 -> 13.10 GB, read 14.00 -> 14.72 GB, longest task 890 -> 817 s, peak JVM execution memory of a task 3666 -> 1854 MB; with hot keys, at 1 GB of input CPU 4567 -> 4744 s, shuffle 4.28 -> 3.64 GB, spill 14.05 -> 6.41 GB, read 3.15 -> 3.27 GB, longest task 462 -> 419 s, peak JVM execution memory of a task 5004 -> 2454 MB.

@@ -3,8 +3,9 @@
 Spark has no spatial index, and a bare theta join would compare every point
 with every shape.  Both joins here turn the geometry into an equi-join on a
 grid cell: each shape is listed under the cells that it covers or comes near,
-with only the edges around each of them, each line piece under every cell that its
-buffer-grown bounding box touches, and each point under the one cell it lies in.
+with only the edges around each of them, and each point under the one cell it lies in.
+For lines, of which there are more pieces than points, each piece is listed under the
+cells that its bounding box touches, and each point under those within the radius.
 The exact tests (edge crossings, point-to-segment distance) run only on the
 candidate pairs that share a cell.  Cells are square, in projected metres.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from hydrotemp.functions.geometry import (
     line_bbox, point_distance, point_segment_distance, ring_contains, segments,
 )
+from hydrotemp.operators.parts import dealt, parts_for
 from hydrotemp.session import fresh_table_path
 
 
@@ -139,24 +141,26 @@ def nearest_line(points: DataFrame, point_key: str, lines: DataFrame, id_col: st
     """For each point the nearest line within ``radius`` (ties: lowest line id), with the distance.
 
     Points with no line within the radius are absent.  Cells are twice the
-    radius wide and pieces at most one cell long, so each piece lists only a
-    few cells; the candidate join is a shuffled equi-join on the cell.
+    radius wide and pieces at most one cell long, so each piece lists one or two
+    cells mostly, and each point four; the candidate join is a shuffled equi-join on
+    the cell, in parts whose number grows with the lines' vertices.
     ``carry`` names point columns (fixed per point, such as its coordinates)
     to keep in the result, so callers need not join the points back.
     """
     carry = carry or []
     cell = 2.0 * radius
     pieces = line_pieces(lines, id_col, line_col, cell)
-    grown = explode_cells(
-        pieces,
-        F.least("x0", "x1") - radius, F.least("y0", "y1") - radius,
-        F.greatest("x0", "x1") + radius, F.greatest("y0", "y1") + radius, cell,
-    )
+    listed = explode_cells(
+        pieces, F.least("x0", "x1"), F.least("y0", "y1"), F.greatest("x0", "x1"), F.greatest("y0", "y1"), cell
+    ).select(id_col, "ax", "ay", "bx", "by", "cx", "cy")
+    parts = parts_for(lines.agg(F.sum(F.size(line_col))).first()[0] or 0)
+    if parts > 1:
+        # The tables behind the pieces may look short enough to broadcast; the pieces are not.
+        listed = dealt(listed, parts, "cx", "cy").hint("merge")
     kept = [c for c in carry if c not in (point_key, "px", "py")]
-    located = points.select(
-        point_key, "px", "py", *kept, cell_of(F.col("px"), cell).alias("cx"), cell_of(F.col("py"), cell).alias("cy")
-    )
-    pairs = located.join(grown, ["cx", "cy"])
+    px, py = F.col("px"), F.col("py")
+    located = explode_cells(points.select(point_key, "px", "py", *kept), px - radius, py - radius, px + radius, py + radius, cell)
+    pairs = located.join(listed, ["cx", "cy"])
     dist = point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
     near = pairs.select(point_key, *carry, F.col(id_col), dist.alias("distance")).where(F.col("distance") <= radius)
     best = near.groupBy(point_key, *carry).agg(F.min(F.struct("distance", id_col)).alias("b"))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hydrotemp.operators import parts
-from hydrotemp.plans import combined, logger, portal, qaqc, regional, sites, versions, warm_weeks
+from hydrotemp.operators import parts, spatial
+from hydrotemp.plans import combined, logger, portal, qaqc, reach_daily, regional, sites, versions, warm_weeks
 from hydrotemp.sources.portal import typed_results
 from hydrotemp.sources.tables import SCHEMAS
 from hydrotemp.streaming import instant
@@ -143,6 +143,21 @@ def test_rows_are_counted_per_site_before_they_meet_the_states(spark):
     assert "count(1)" in plan.getvalue().split("Join", 1)[1]
 
 
+def test_days_of_a_reach_are_averaged_where_the_rows_of_a_site_lie(spark, long_site_list):
+    matches = spark.range(1000).select(F.concat(F.lit("s"), "id").alias("site_id"), F.col("id").alias("seg_id_reassign"))
+    found = shuffles(reach_daily.reach_daily(daily_rows(spark, 100), matches, 2))
+    assert len(found) == 3 and not [line for line in found if "site_id" in line and "date" in line]
+
+
+def test_line_pieces_meet_the_points_in_parts_of_their_share(spark, long_site_list):
+    x = F.col("id") * 100.0
+    lines = spark.range(1000).select("id", F.array(*[F.struct((x + d).alias("x"), F.lit(0.0).alias("y")) for d in (0, 100)]).alias("line"))
+    points = spark.range(1000).select(F.col("id").alias("point"), (x + 50).alias("px"), F.lit(30.0).alias("py"))
+    found = spatial.nearest_line(points, "point", lines, "id", "line", 500.0)
+    assert [line for line in shuffles(found) if "cx" in line and "REPARTITION_BY_NUM" in line]
+    assert {(r.point, r.id, r.distance) for r in found.collect()} == {(i, i, 30.0) for i in range(1000)}
+
+
 def test_highest_maxima_are_found_in_parts_of_their_share(spark, long_site_list):
     day = F.date_add(F.lit("2001-01-01").cast("date"), (F.row_number().over(Window.partitionBy("site_id").orderBy("mean_temp_degC"))))
     daily = daily_rows(spark, 20_000).withColumns({"date": day, "max_temp_degC": F.lit(9.5)})
